@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import unicodedata
+from pyspark.sql import Column, functions as F
 
-import pandas as pd
-from pyspark.sql import Column, functions as F, types as T
-from pyspark.sql.functions import pandas_udf
+from clickwide.functions.udfs import normalise_keyword
 
 
 def _col(c) -> Column:
@@ -51,20 +49,3 @@ def strip_white_space(s) -> Column:
 
 def utf8_bytes(s) -> Column:
     return F.octet_length(_col(s))
-
-
-def _normalise_keyword_text(s: str | None) -> str | None:
-    if s is None:
-        return None
-    out = " ".join(unicodedata.normalize("NFKC", s).lower().split())
-    return out or None
-
-
-@pandas_udf(T.StringType())
-def normalise_keyword(s: pd.Series) -> pd.Series:
-    """NFKC-normalise, lower-case, trim and collapse white space; empty results become NULL.
-
-    Spark has no Unicode normalisation function, so this one step runs as an Arrow-batched
-    pandas UDF; everything around it stays in the JVM.
-    """
-    return s.map(_normalise_keyword_text, na_action="ignore")

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import time
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
@@ -82,14 +83,19 @@ class VersionedTable:
         self._append_log(version, tag, path)
         return version
 
+    def record(self, tag: str) -> None:
+        """Note ``tag`` as done without a data version (a log of completed steps)."""
+        current = self.current_version()
+        self._append_log(0 if current is None else current + 1, tag, None)
+
     def commit(self, df: DataFrame, tag: str | None = None) -> int | None:
         """Write ``df`` as the next version; skip (returning None) if ``tag`` is committed."""
         if tag is not None and self.has_tag(tag):
             return None
         current = self.current_version()
         version = 0 if current is None else current + 1
-        path = os.path.join(self.root, f"v{version:012d}")
-        df.write.mode("overwrite").parquet(path)
+        path = os.path.join(self.root, f"v{version:012d}-{uuid.uuid4().hex[:8]}")
+        df.write.parquet(path)
         self._append_log(version, tag, path)
         return version
 
