@@ -186,3 +186,32 @@ def topic_partition_progress(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("messages"), F.min("kafka_offset").alias("min_offset"),
         F.max("kafka_offset").alias("max_offset"), F.min("kafka_ts").alias("first_ts"),
         F.max("kafka_ts").alias("last_ts"), F.count(F.when(F.col("_status") != "ok", 1)).alias("bad_messages"))
+
+
+def page_catalog_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog entries that can never match, or that make the page lookup ambiguous."""
+    catalog = read_table(spark, data_dir, "page_catalog")
+    per = catalog.groupBy("url_prefix").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.countDistinct(F.struct(F.col("f").isNull().alias("n"), F.col("f.pt").alias("pt"),
+                                 F.col("f.sv").alias("sv"))).alias("_variants"),
+        F.max((F.col("f").isNull() | F.col("f.pt").isNull() | F.col("f.sv").isNull()).cast("int")).alias("_missing"))
+    problems = F.array(
+        F.when(F.col("rows") > 1, F.lit("duplicate_key")),
+        F.when(F.col("_variants") > 1, F.lit("conflicting_values")),
+        F.when(~F.col("url_prefix").endswith("/"), F.lit("no_trailing_slash")),
+        F.when(F.col("_missing") == 1, F.lit("missing_attributes")))
+    return (per.select("url_prefix", F.explode(problems).alias("problem"), "rows")
+            .where(F.col("problem").isNotNull()))
+
+
+def topic_duplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Message values sent two or more times: first copy, number of copies, time spread."""
+    raw = read_table(spark, data_dir, "event_json").where(F.col("value").isNotNull())
+    per = raw.groupBy("value").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.min(F.struct("kafka_ts", "kafka_partition", "kafka_offset")).alias("_first"),
+        (F.max(F.unix_millis("kafka_ts")) - F.min(F.unix_millis("kafka_ts"))).alias("spread_ms"))
+    return per.where(F.col("copies") >= 2).select(
+        F.col("_first.kafka_partition").alias("first_partition"), F.col("_first.kafka_offset").alias("first_offset"),
+        "copies", "spread_ms")
