@@ -136,9 +136,9 @@ def province_cell_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     cands = hierarchy_candidates(areas).where(F.col("geohash").isNotNull())
     order = ["province", "city", "region"]
     first = first_per_key(cands, ["geohash"], order, payload=[])
-    winners = first.select("geohash", *[F.col(c).alias(f"_w_{c}") for c in order])
-    cond = [cands["geohash"] == winners["geohash"]] + [cands[c].eqNullSafe(winners[f"_w_{c}"]) for c in order]
-    won = cands.join(winners, cond).select(cands["province_id"], cands["geohash"]).distinct()
+    winners = first.select(F.col("geohash").alias("_w_geohash"), *[F.col(c).alias(f"_w_{c}") for c in order])
+    cond = [F.col("geohash") == F.col("_w_geohash")] + [F.col(c).eqNullSafe(F.col(f"_w_{c}")) for c in order]
+    won = cands.join(winners, cond).select("province_id", "geohash").distinct()
     kept_cells = won.join(build_geo_dimension(areas).select("geohash"), "geohash")
     won_n = won.groupBy("province_id").agg(F.count(F.lit(1)).alias("won_cells"))
     kept_n = kept_cells.groupBy("province_id").agg(F.count(F.lit(1)).alias("kept_cells"))

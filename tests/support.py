@@ -49,7 +49,7 @@ def _norm(v):
     if isinstance(v, dict):
         return tuple(sorted((_norm(k), _norm(x)) for k, x in v.items()))
     if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
+        return tuple(sorted((k, _norm(x)) for k, x in v.asDict(recursive=False).items()))
     if isinstance(v, (list, tuple)):
         if v and all(isinstance(x, tuple) and len(x) == 2 for x in v) and not hasattr(v[0], "asDict"):
             return tuple(sorted((_norm(k), _norm(x)) for k, x in v))
