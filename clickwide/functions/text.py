@@ -27,7 +27,7 @@ def map_to_json(m) -> Column:
     point, non-ASCII characters written as themselves; a NULL map gives the text 'null'."""
     m = _col(m)
     present = F.map_filter(m, lambda k, v: v.isNotNull())
-    ordered = F.map_from_entries(F.array_sort(F.map_entries(present)))
+    ordered = F.map_from_entries(F.sort_array(F.map_entries(present)))
     return F.coalesce(F.to_json(ordered), F.lit("null"))
 
 

@@ -19,20 +19,22 @@ def located_leaves(areas: DataFrame, level: int = 4) -> DataFrame:
 
 def flatten_leaves(areas: DataFrame, level: int = 4) -> DataFrame:
     """Each located leaf with its parent (district), grandparent (city) and great-grandparent
-    (province), whatever their levels; a leaf with a missing link drops out (inner joins)."""
+    (province), whatever their levels; a leaf with a missing link drops out (inner joins).
+
+    The three ancestor lookups join the same (id, parentid, areaname) relation, so Spark
+    broadcasts (or shuffles) it once and reuses the exchange.
+    """
     nodes = areas.select("id", "parentid", "areaname")
-    leaves = located_leaves(areas, level).select(
-        F.col("id").alias("leaf_id"), F.col("areaname").alias("leaf_name"),
-        F.col("parentid").alias("_p3"), "bd09_lat", "bd09_lng")
-    p3 = nodes.select(F.col("id").alias("_p3"), F.col("parentid").alias("_p2"), F.col("areaname").alias("region"))
-    p2 = nodes.select(F.col("id").alias("_p2"), F.col("parentid").alias("_p1"), F.col("areaname").alias("city"))
-    p1 = nodes.select(F.col("id").alias("_p1"), F.col("areaname").alias("province"))
-    flat = leaves.join(p3, "_p3").join(p2, "_p2").join(p1, "_p1")
+    p3, p2, p1 = nodes.alias("p3"), nodes.alias("p2"), nodes.alias("p1")
+    leaves = located_leaves(areas, level).alias("leaf")
+    flat = (leaves.join(p3, F.col("leaf.parentid") == F.col("p3.id"))
+            .join(p2, F.col("p3.parentid") == F.col("p2.id"))
+            .join(p1, F.col("p2.parentid") == F.col("p1.id")))
     return flat.select(
-        "leaf_id", "leaf_name",
-        F.col("_p3").alias("district_id"), F.col("_p2").alias("city_id"), F.col("_p1").alias("province_id"),
-        "region", "city", "province",
-        geo_rowkey("bd09_lat", "bd09_lng").alias("geohash"),
+        F.col("leaf.id").alias("leaf_id"), F.col("leaf.areaname").alias("leaf_name"),
+        F.col("p3.id").alias("district_id"), F.col("p2.id").alias("city_id"), F.col("p1.id").alias("province_id"),
+        F.col("p3.areaname").alias("region"), F.col("p2.areaname").alias("city"), F.col("p1.areaname").alias("province"),
+        geo_rowkey(F.col("leaf.bd09_lat"), F.col("leaf.bd09_lng")).alias("geohash"),
     )
 
 

@@ -1,10 +1,9 @@
 """Left lookups of click events in keyed dimensions.
 
 Every dimension is unique on its key, so a left join keeps exactly one row per event.
-Join strategy is left to AQE: a dimension whose measured size is under the broadcast
-threshold is broadcast (no shuffle of the events); a larger one is joined by sort-merge,
-where AQE splits the partitions of hot keys (a single account can send a tenth of the
-events) across several tasks.
+A dimension whose measured size is within a byte cap is broadcast, so the events are
+never shuffled for it; a larger one is joined by sort-merge, where AQE splits the
+partitions of hot keys (a single account can send a tenth of the events) across tasks.
 """
 
 from __future__ import annotations
@@ -12,11 +11,46 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, functions as F, types as T
 
 from clickwide.functions.geo import geo_rowkey
 from clickwide.functions.text import url_prefix
-from clickwide.schemas import WIDE_COLUMNS
+from clickwide.schemas import WIDE, WIDE_COLUMNS
+
+# Largest estimated size of a dimension that is broadcast to every task.
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
+
+_FIXED_WIDTH = {T.LongType: 8, T.DoubleType: 8, T.IntegerType: 4, T.DateType: 4, T.BooleanType: 1,
+                T.TimestampType: 8, T.TimestampNTZType: 8, T.ShortType: 2, T.ByteType: 1, T.FloatType: 4}
+
+
+def estimated_row_bytes(schema: T.StructType) -> int:
+    """A rough in-memory width of one row: fixed-width types as stored, 32 bytes per string."""
+    total = 16
+    for f in schema.fields:
+        t = f.dataType
+        if isinstance(t, T.StructType):
+            total += estimated_row_bytes(t)
+        else:
+            total += _FIXED_WIDTH.get(type(t), 32)
+    return total
+
+
+def bounded_broadcast(dim: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Pin a dimension and broadcast it only if its measured size is within ``max_bytes``.
+
+    The dimension is computed once (kept in memory and disk) and counted; when the count
+    times the estimated row width fits, joins against it need no shuffle of the facts.
+    Beyond that the dimension is returned as it is and Spark joins it by sort-merge, with
+    AQE splitting the partitions of hot keys.
+    """
+    pinned = dim.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = pinned.count()
+    if rows * estimated_row_bytes(dim.schema) <= max_bytes:
+        return F.broadcast(pinned)
+    return pinned
+
 
 USER_COLUMNS = {
     "id": "user_id", "phone": "register_phone", "status": "user_status", "create_time": "register_time",
@@ -52,28 +86,50 @@ def prepare_events(events: DataFrame) -> DataFrame:
 
 
 def join_users(prepared: DataFrame, users: DataFrame) -> DataFrame:
-    u = user_lookup(users)
+    u = bounded_broadcast(user_lookup(users))
     return prepared.join(u, prepared["username"] == u["_uk"], "left").drop("_uk")
 
 
-def join_geo_and_pages(with_users: DataFrame, geo: DataFrame, pages: DataFrame) -> DataFrame:
-    g = geo_lookup(geo)
-    p = page_lookup(pages)
-    out = with_users.join(g, with_users["_ev_gk"] == g["_gk"], "left").drop("_gk")
-    return out.join(p, out["_ev_pk"] == p["_pk"], "left").drop("_pk")
+def join_geo_and_pages(with_users: DataFrame, geo: DataFrame | None, pages: DataFrame | None) -> DataFrame:
+    out = with_users
+    if geo is not None:
+        g = bounded_broadcast(geo_lookup(geo))
+        out = out.join(g, out["_ev_gk"] == g["_gk"], "left").drop("_gk")
+    if pages is not None:
+        p = bounded_broadcast(page_lookup(pages))
+        out = out.join(p, out["_ev_pk"] == p["_pk"], "left").drop("_pk")
+    return out
+
+
+_LOOKUP_OUTPUTS = {
+    "users": ["_uhit"] + list(USER_COLUMNS.values()),
+    "geo": ["_ghit"] + list(GEO_COLUMNS.values()),
+    "pages": ["_phit"] + list(PAGE_COLUMNS.values()),
+}
 
 
 def to_wide(joined: DataFrame, keep_markers: bool = False) -> DataFrame:
-    cols = list(WIDE_COLUMNS)
+    """The wide columns in wide order; columns of a lookup that was left out are NULL."""
+    present = set(joined.columns)
+    types = {f.name: f.dataType for f in WIDE.fields}
+    cols = [F.col(c) if c in present else F.lit(None).cast(types[c]).alias(c) for c in WIDE_COLUMNS]
     if keep_markers:
-        cols += [F.coalesce(F.col(m), F.lit(False)).alias(m) for m in ("_uhit", "_ghit", "_phit")]
+        cols += [F.coalesce(F.col(m), F.lit(False)).alias(m) if m in present else F.lit(False).alias(m)
+                 for m in ("_uhit", "_ghit", "_phit")]
     return joined.select(*cols)
 
 
-def enrich(events: DataFrame, users: DataFrame, geo: DataFrame, pages: DataFrame,
+def enrich(events: DataFrame, users: DataFrame | None, geo: DataFrame | None, pages: DataFrame | None,
            keep_markers: bool = False) -> DataFrame:
-    """The 24-column wide row of every event: user, GPS area and page by left lookups."""
-    return to_wide(join_geo_and_pages(join_users(prepare_events(events), users), geo, pages), keep_markers)
+    """The 24-column wide row of every event: user, GPS area and page by left lookups.
+
+    Every lookup is a left join on a unique key, so it never changes the number of rows; a
+    report that does not use a lookup's columns may pass None for that dimension, and the
+    columns come out NULL without the join being run.
+    """
+    prepared = prepare_events(events)
+    with_users = join_users(prepared, users) if users is not None else prepared
+    return to_wide(join_geo_and_pages(with_users, geo, pages), keep_markers)
 
 
 def enrich_with_retry(events: DataFrame, load_users: Callable[[], DataFrame], geo: DataFrame, pages: DataFrame,

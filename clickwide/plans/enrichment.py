@@ -39,16 +39,22 @@ def page_dimension(catalog: DataFrame) -> DataFrame:
     return first_per_key(flat, ["url_prefix"], ["_no_pt", "pt", "sv"], payload=[]).select("url_prefix", "pt", "sv")
 
 
-def current_dimensions(spark: SparkSession, data_dir: str):
-    """(users, geo, pages) as the lookups see them after loading every input."""
-    users = user_dimension(read_table(spark, data_dir, "member_changes"))
-    geo = current_geo_dimension(spark, data_dir)
-    pages = page_dimension(read_table(spark, data_dir, "page_catalog"))
+ALL_LOOKUPS = ("users", "geo", "pages")
+
+
+def current_dimensions(spark: SparkSession, data_dir: str, lookups=ALL_LOOKUPS):
+    """(users, geo, pages) as the lookups see them after loading every input; a dimension
+    not named in ``lookups`` is None."""
+    users = user_dimension(read_table(spark, data_dir, "member_changes")) if "users" in lookups else None
+    geo = current_geo_dimension(spark, data_dir) if "geo" in lookups else None
+    pages = page_dimension(read_table(spark, data_dir, "page_catalog")) if "pages" in lookups else None
     return users, geo, pages
 
 
-def enriched_events(spark: SparkSession, data_dir: str, keep_markers: bool = False) -> DataFrame:
-    users, geo, pages = current_dimensions(spark, data_dir)
+def enriched_events(spark: SparkSession, data_dir: str, keep_markers: bool = False,
+                    lookups=ALL_LOOKUPS) -> DataFrame:
+    """Wide rows of every event; reports that read only some lookup columns name those lookups."""
+    users, geo, pages = current_dimensions(spark, data_dir, lookups)
     return enrich(read_table(spark, data_dir, "mall_events"), users, geo, pages, keep_markers)
 
 

@@ -37,7 +37,7 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_identity() -> list:
     """Columns that make two event rows copies: all ten, with the map as sorted entries."""
-    return [F.col(c) if c != "properties" else F.array_sort(F.map_entries("properties")).alias("_props")
+    return [F.col(c) if c != "properties" else F.sort_array(F.map_entries("properties")).alias("_props")
             for c in EVENT_COLUMNS]
 
 
@@ -150,14 +150,14 @@ def stratified_event_sample(spark: SparkSession, data_dir: str, fraction: float
 
 def daily_active_users_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily events and distinct members per GPS province, from the wide rows."""
-    wide = enriched_events(spark, data_dir).where(F.col("event_time").isNotNull())
+    wide = enriched_events(spark, data_dir, lookups=("users", "geo")).where(F.col("event_time").isNotNull())
     return wide.groupBy(utc_date("event_time").alias("dt"), "gps_province").agg(
         F.count(F.lit(1)).alias("events"), F.countDistinct("user_id").alias("active_users"))
 
 
 def approx_daily_active_users(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Daily events per GPS province with a HyperLogLog++ estimate of distinct members."""
-    wide = enriched_events(spark, data_dir).where(F.col("event_time").isNotNull())
+    wide = enriched_events(spark, data_dir, lookups=("users", "geo")).where(F.col("event_time").isNotNull())
     return wide.groupBy(utc_date("event_time").alias("dt"), "gps_province").agg(
         F.count(F.lit(1)).alias("events"), F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_users"))
 
@@ -188,7 +188,7 @@ def channel_device_mix_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_pages_per_province(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """The ``top`` busiest URL prefixes in each GPS province."""
-    wide = enriched_events(spark, data_dir).select("gps_province", _prefix().alias("url_prefix"))
+    wide = enriched_events(spark, data_dir, lookups=("geo",)).select("gps_province", _prefix().alias("url_prefix"))
     counts = (wide.where(F.col("gps_province").isNotNull() & F.col("url_prefix").isNotNull())
               .groupBy("gps_province", "url_prefix").agg(F.count(F.lit(1)).alias("events")))
     w = Window.partitionBy("gps_province").orderBy(F.col("events").desc(), F.col("url_prefix").asc())
@@ -220,7 +220,8 @@ def approx_cell_visitors(spark: SparkSession, data_dir: str, rsd: float = 0.01)
 
 def register_vs_gps_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members' registered province against the GPS province of their events."""
-    wide = enriched_events(spark, data_dir).where(F.col("user_id").isNotNull() & F.col("gps_province").isNotNull())
+    wide = enriched_events(spark, data_dir, lookups=("users", "geo")).where(
+        F.col("user_id").isNotNull() & F.col("gps_province").isNotNull())
     return wide.groupBy("register_province", "gps_province").agg(
         F.count(F.lit(1)).alias("events"), F.countDistinct("user_id").alias("members"))
 

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickwide.schemas import TABLE_SCHEMAS
 
+# Fact tables whose per-row work (geohash, JSON, map functions) should use every core.
+FACT_TABLES = ("mall_events", "event_json")
+
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
@@ -15,9 +18,19 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``name`` from ``data_dir``; known tables get their declared schema so that
-    column pruning and filter pushdown reach the Parquet scan with stable types."""
+    column pruning and filter pushdown reach the Parquet scan with stable types.
+
+    A fact table stored as so few Parquet row groups that the scan has fewer splits than
+    the session has cores is spread round-robin over the cores once, right after the scan;
+    a large table already has more splits than cores and is read as it is.
+    """
     reader = spark.read
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(data_dir, name))
+    df = reader.parquet(table_path(data_dir, name))
+    if name in FACT_TABLES:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
