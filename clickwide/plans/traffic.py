@@ -110,8 +110,8 @@ def hot_key_report(spark: SparkSession, data_dir: str, min_share: float = HOT_SH
     ev = events(spark, data_dir)
     total = ev.count()
     per_user = ev.groupBy("username").agg(F.count(F.lit(1)).alias("events"))
-    return (per_user.where(F.col("events") >= F.lit(min_share * total))
-            .select("username", "events", (F.col("events") / F.lit(float(total))).alias("share")))
+    shares = per_user.select("username", "events", (F.col("events") / F.lit(float(total))).alias("share"))
+    return shares.where(F.col("share") >= F.lit(min_share))
 
 
 def session_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
