@@ -37,15 +37,27 @@ def estimated_row_bytes(schema: T.StructType) -> int:
     return total
 
 
+_PINNED: list[DataFrame] = []
+
+
+def release_pinned() -> None:
+    """Unpersist every dimension pinned by ``bounded_broadcast`` so far (for example at the
+    end of a micro-batch, once its results are written)."""
+    while _PINNED:
+        _PINNED.pop().unpersist()
+
+
 def bounded_broadcast(dim: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Pin a dimension and broadcast it only if its measured size is within ``max_bytes``.
 
     The dimension is computed once (kept in memory and disk) and counted; when the count
     times the estimated row width fits, joins against it need no shuffle of the facts.
     Beyond that the dimension is returned as it is and Spark joins it by sort-merge, with
-    AQE splitting the partitions of hot keys.
+    AQE splitting the partitions of hot keys. The pinned copy stays cached until
+    ``release_pinned`` is called.
     """
     pinned = dim.persist(StorageLevel.MEMORY_AND_DISK)
+    _PINNED.append(pinned)
     rows = pinned.count()
     if rows * estimated_row_bytes(dim.schema) <= max_bytes:
         return F.broadcast(pinned)

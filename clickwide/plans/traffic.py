@@ -15,6 +15,7 @@ from clickwide.functions.text import normalise_keyword, url_prefix, utf8_bytes
 from clickwide.functions.time import ts_to_epoch_ms, utc_date, utc_hour, zoned_date
 from clickwide.operators.asof import lookup_as_of, username_segments
 from clickwide.operators.changelog import member_id, user_dimension
+from clickwide.operators.lookup import bounded_broadcast
 from clickwide.operators.ranking import first_per_key
 from clickwide.operators.sessions import gap_sessions
 from clickwide.plans.enrichment import enriched_events
@@ -74,7 +75,8 @@ def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def coordinate_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event day: positions missing, NaN, zero, out of range, and those that hit a cell."""
     ev = events(spark, data_dir)
-    cells = current_geo_dimension(spark, data_dir).select(F.col("geohash").alias("_cell"), F.lit(1).alias("_hit"))
+    cells = bounded_broadcast(current_geo_dimension(spark, data_dir).select(
+        F.col("geohash").alias("_cell"), F.lit(1).alias("_hit")))
     tagged = ev.select("eventTime", "lat", "lng", geo_rowkey("lat", "lng").alias("_rk"))
     tagged = tagged.join(cells, tagged["_rk"] == cells["_cell"], "left")
     missing = F.col("lat").isNull() | F.col("lng").isNull()
@@ -98,7 +100,7 @@ def lookup_coverage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_url_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """URL prefixes seen in events that the page catalog lacks, with their traffic."""
     ev = events(spark, data_dir).select("username", "eventTime", _prefix().alias("url_prefix"))
-    catalog = read_table(spark, data_dir, "page_catalog").select("url_prefix")
+    catalog = bounded_broadcast(read_table(spark, data_dir, "page_catalog").select("url_prefix").distinct())
     missing = ev.where(F.col("url_prefix").isNotNull()).join(catalog, "url_prefix", "left_anti")
     return missing.groupBy("url_prefix").agg(
         F.count(F.lit(1)).alias("events"), F.countDistinct("username").alias("users"),
@@ -172,7 +174,7 @@ def page_type_traffic_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily events, sessions and visitors per page type."""
     ev = events(spark, data_dir).where(F.col("eventTime").isNotNull()).select(
         "username", "session_id", "eventTime", _prefix().alias("_pk"))
-    pt = page_types(spark, data_dir)
+    pt = bounded_broadcast(page_types(spark, data_dir))
     joined = ev.join(pt, ev["_pk"] == pt["url_prefix"], "left")
     return joined.groupBy(utc_date("eventTime").alias("dt"), "page_type").agg(
         F.count(F.lit(1)).alias("events"), F.countDistinct("session_id").alias("sessions"),
@@ -229,8 +231,8 @@ def register_vs_gps_province(spark: SparkSession, data_dir: str) -> DataFrame:
 def anonymous_traffic_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: events without a username, from non-members, and from members."""
     ev = events(spark, data_dir).where(F.col("eventTime").isNotNull())
-    members = user_dimension(read_table(spark, data_dir, "member_changes")).select(
-        F.col("username").alias("_member"))
+    members = bounded_broadcast(user_dimension(read_table(spark, data_dir, "member_changes")).select(
+        F.col("username").alias("_member")))
     tagged = ev.join(members, ev["username"] == members["_member"], "left")
     non_member = F.col("username").isNotNull() & F.col("_member").isNull()
     return tagged.groupBy(utc_date("eventTime").alias("dt")).agg(
@@ -351,6 +353,7 @@ def registration_cohort_activity(spark: SparkSession, data_dir: str) -> DataFram
     reg_day = F.to_date("create_time")
     members = members.select(F.col("username").alias("_mu"), "id", reg_day.alias("_reg"),
                              F.date_sub(reg_day, (F.dayofweek(reg_day) + 5) % 7).alias("cohort_week"))
+    members = bounded_broadcast(members)
     sizes = members.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
     ev = events(spark, data_dir).where(F.col("eventTime").isNotNull()).select("username", "eventTime")
     joined = ev.join(members, ev["username"] == members["_mu"])
@@ -368,7 +371,8 @@ def new_member_first_event_latency(spark: SparkSession, data_dir: str) -> DataFr
                            ["mid"], ["seq"], payload=["op", "ts_ms"])
     inserted = firsts.where(F.col("op") == "c").select("mid", F.col("ts_ms").alias("insert_ts_ms"))
     users = user_dimension(log).select("username", "id")
-    members = users.join(inserted, users["id"] == inserted["mid"]).select("username", "id", "insert_ts_ms")
+    members = bounded_broadcast(
+        users.join(inserted, users["id"] == inserted["mid"]).select("username", "id", "insert_ts_ms"))
     ev = events(spark, data_dir).select(F.col("username").alias("_eu"), "eventTime", "ingest_ts")
     hits = ev.join(members.select("username", "insert_ts_ms"), ev["_eu"] == members["username"])
     per = hits.groupBy("username").agg(
@@ -381,7 +385,7 @@ def new_member_first_event_latency(spark: SparkSession, data_dir: str) -> DataFr
 
 def events_asof_user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event with the member profile valid at the event's own time."""
-    segments = username_segments(read_table(spark, data_dir, "member_changes"))
+    segments = bounded_broadcast(username_segments(read_table(spark, data_dir, "member_changes")))
     ev = events(spark, data_dir).select("username", "eventTime", "eventId")
     found = lookup_as_of(ev, segments, "username", F.col("eventTime"), prefix="p_")
     return found.select("username", "eventTime", "eventId", F.col("p_id").alias("user_id"),
@@ -391,7 +395,7 @@ def events_asof_user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_user_lookup_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     """At which delayed attempt (0 to 3, 5 s apart after arrival) each event finds its user."""
-    segments = username_segments(read_table(spark, data_dir, "member_changes"))
+    segments = bounded_broadcast(username_segments(read_table(spark, data_dir, "member_changes")))
     ev = events(spark, data_dir).select("username", "eventTime", "ingest_ts")
     keys = ev.where(F.col("username").isNotNull()).select("username", "ingest_ts").distinct()
     tries = keys.select("username", "ingest_ts", F.explode(F.sequence(F.lit(0), F.lit(RETRIES))).alias("k"))
