@@ -39,3 +39,8 @@ def utc_hour(ms) -> Column:
     """Start instant of the UTC hour holding an epoch-millisecond value."""
     ms = _col(ms)
     return F.timestamp_millis(F.floor(ms / F.lit(MS_PER_HOUR)) * F.lit(MS_PER_HOUR))
+
+
+def with_processing_time(df, column: str = "proc_time"):
+    """Stamp rows with the processing time of the micro-batch (one value per batch)."""
+    return df.withColumn(column, F.current_timestamp())
