@@ -17,7 +17,7 @@ from clickwide.session import run_folder
 from clickwide.sinks.keyed_table import VersionedTable
 from clickwide.sinks.warehouse import (read_json_messages, read_warehouse, replace_warehouse_day,
                                        write_json_batch, write_warehouse_batch)
-from clickwide.sources.event_topic import decode_events, parse_messages
+from clickwide.sources.event_topic import decode_events, decoded_rows, parse_messages, quarantined_rows
 from clickwide.sources.tables import read_table
 
 # Options that make the JSON text of a wide row parse back to the same row.
@@ -121,12 +121,20 @@ def wide_json_readback(spark: SparkSession, data_dir: str) -> DataFrame:
     return json_to_wide(read_json_messages(spark, root))
 
 
-def warehouse_load(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFrame:
-    """Load the wide rows into the dt-partitioned warehouse table; return the table."""
-    root = os.path.join(run_folder(spark, "warehouse_load"), "warehouse")
+def warehouse_load(spark: SparkSession, data_dir: str, tz: str = "UTC", report_widths: bool = False) -> DataFrame:
+    """Load the wide rows into the dt-partitioned warehouse table; return the table.
+
+    With ``report_widths`` the rows wider than the declared column widths are also counted
+    per column into a ``width_report`` table beside the warehouse.
+    """
+    run = run_folder(spark, "warehouse_load")
+    root = os.path.join(run, "warehouse")
     rows = warehouse_rows(enriched_events(spark, data_dir), tz)
     write_warehouse_batch(rows, root, "warehouse_load-0")
-    return read_warehouse(spark, root, rows.schema)
+    table = read_warehouse(spark, root, rows.schema)
+    if report_widths:
+        width_report(table).write.parquet(os.path.join(run, "width_report"))
+    return table
 
 
 def warehouse_day_backfill(spark: SparkSession, data_dir: str, day: str = BACKFILL_DAY,
@@ -172,12 +180,21 @@ def sink_reconciliation_daily(spark: SparkSession, data_dir: str) -> DataFrame:
                               for c in ("events", "wide_rows", "json_messages", "warehouse_rows")])
 
 
-def event_json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed event rows of every decodable raw message."""
-    decoded, _ = decode_events(read_table(spark, data_dir, "event_json"))
+def decode_topic(spark: SparkSession, raw: DataFrame, quarantine_path: str, strict: bool = False) -> DataFrame:
+    """Decode raw messages; undecodable ones (partition, offset, value, reason) are written to
+    the quarantine table at ``quarantine_path``. Strict mode fails on the first bad message."""
+    parsed = parse_messages(raw).persist()
+    quarantined_rows(parsed).write.mode("append").parquet(quarantine_path)
+    decoded, _ = decode_events(raw, strict=True) if strict else (decoded_rows(parsed), None)
     return decoded
 
 
+def event_json_decode(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Typed event rows of every decodable raw message; bad messages go to a quarantine table."""
+    quarantine = os.path.join(run_folder(spark, "event_json_decode"), "quarantine")
+    return decode_topic(spark, read_table(spark, data_dir, "event_json"), quarantine, strict)
+
+
 def json_decode_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw messages that cannot be decoded, where they sit and why."""
     _, bad = decode_events(read_table(spark, data_dir, "event_json"))

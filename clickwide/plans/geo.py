@@ -82,11 +82,16 @@ def area_hierarchy_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     return hierarchy_candidates(read_table(spark, data_dir, "areas"))
 
 
+def build_and_load(spark: SparkSession, areas: DataFrame, job: str = "geo_dimension_build") -> DataFrame:
+    """Build the geo dimension from ``areas`` (from any source), write it as a new keyed
+    table version, and return it flattened."""
+    written = load_geo_dimension(spark, areas, run_folder(spark, job), tag="build")
+    return from_keyed_geo(written)
+
+
 def geo_dimension_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the geo dimension from the area tree, write it as a keyed table, return it."""
-    root = run_folder(spark, "geo_dimension_build")
-    written = load_geo_dimension(spark, read_table(spark, data_dir, "areas"), root, tag="build")
-    return from_keyed_geo(written)
+    return build_and_load(spark, read_table(spark, data_dir, "areas"))
 
 
 def geo_dimension_bulk_put(spark: SparkSession, data_dir: str) -> DataFrame:
