@@ -406,3 +406,31 @@ def late_user_lookup_retry(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.col("_f.k").cast("int").alias("attempt"), F.col("_f.p_id").alias("user_id"))
     out = ev.join(first, (ev["username"] == first["_ku"]) & (ev["ingest_ts"] == first["_kt"]), "left")
     return out.select("username", "eventTime", "ingest_ts", "attempt", "user_id")
+
+
+def user_lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usernames on events that the user dimension lacks, busiest first, with the member they
+    probably mean: the smallest member username equal to it after trimming spaces and
+    lower-casing (NULL for a real guest)."""
+    ev = events(spark, data_dir).where(F.col("username").isNotNull())
+    members = user_dimension(read_table(spark, data_dir, "member_changes")).select("username")
+    missing = ev.join(bounded_broadcast(members.select(F.col("username").alias("_m"))),
+                      ev["username"] == F.col("_m"), "left_anti")
+    per = missing.groupBy("username").agg(
+        F.count(F.lit(1)).alias("events"), F.min("eventTime").alias("first_event_time"),
+        F.max("eventTime").alias("last_event_time"))
+    folded = members.groupBy(F.lower(F.trim("username")).alias("_fold")).agg(F.min("username").alias("near_member"))
+    out = per.join(bounded_broadcast(folded), F.lower(F.trim(per["username"])) == F.col("_fold"), "left")
+    return out.select("username", "events", "first_event_time", "last_event_time", "near_member")
+
+
+def uncovered_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Geohash cells (forwards) with valid event positions that no cell of the geo dimension
+    covers: events, distinct visitors and the mean position, to extend the area tree."""
+    ev = events(spark, data_dir).select("username", "lat", "lng", geohash("lat", "lng").alias("geohash"))
+    ev = ev.where(F.col("geohash").isNotNull())
+    cells = bounded_broadcast(current_geo_dimension(spark, data_dir).select(F.col("geohash").alias("_rk")))
+    holes = ev.join(cells, F.reverse(ev["geohash"]) == F.col("_rk"), "left_anti")
+    return holes.groupBy("geohash").agg(
+        F.count(F.lit(1)).alias("events"), F.countDistinct("username").alias("visitors"),
+        F.avg("lat").alias("mean_lat"), F.avg("lng").alias("mean_lng"))

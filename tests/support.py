@@ -37,9 +37,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 9)
+        return float(f"{v:.9g}")
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 9)
+        return float(f"{float(v):.9g}")
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
