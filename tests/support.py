@@ -37,9 +37,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, decimal.Decimal):
-        return float(f"{float(v):.9g}")
+        return float(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -65,13 +65,36 @@ def spark_rows(df):
     return df.collect()
 
 
+def _coarse(v):
+    if isinstance(v, float):
+        return ("f", round(v, 4))
+    if isinstance(v, tuple):
+        return ("t", tuple(_coarse(x) for x in v))
+    return ("v", repr(v))
+
+
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b) for a, b in zip(x, y))
+    return x == y
+
+
+def same_within_tolerance(a: Counter, b: Counter) -> bool:
+    """Multisets equal, with floats compared at a relative tolerance of 1e-9."""
+    xs = sorted(a.elements(), key=lambda r: repr(_coarse(r)))
+    ys = sorted(b.elements(), key=lambda r: repr(_coarse(r)))
+    return len(xs) == len(ys) and all(_close(x, y) for x, y in zip(xs, ys))
+
+
 def assert_same(spark_df, data_dir: str, sql: str, columns: list[str] | None = None):
     cols, drows = duck_rows(data_dir, sql)
     columns = columns or spark_df.columns
     assert [c.lower() for c in cols] == [c.lower() for c in columns], (cols, columns)
     srows = spark_df.select(*columns).collect()
     a, b = normalise(srows), normalise(drows)
-    if a != b:
+    if a != b and not same_within_tolerance(a, b):
         only_s = list((a - b).items())[:5]
         only_d = list((b - a).items())[:5]
         raise AssertionError(f"spark rows {sum(a.values())} vs duckdb {sum(b.values())}; "
