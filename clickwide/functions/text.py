@@ -6,6 +6,9 @@ from pyspark.sql import Column, functions as F
 
 from clickwide.functions.udfs import normalise_keyword
 
+__all__ = ["url_prefix", "map_to_json", "trim_spaces", "is_blank", "strip_white_space", "utf8_bytes",
+           "normalise_keyword"]
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
