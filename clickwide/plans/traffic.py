@@ -157,11 +157,21 @@ def daily_active_users_by_province(spark: SparkSession, data_dir: str) -> DataFr
         F.count(F.lit(1)).alias("events"), F.countDistinct("user_id").alias("active_users"))
 
 
-def approx_daily_active_users(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Daily events per GPS province with a HyperLogLog++ estimate of distinct members."""
+# log2 of the HLL sketch size: 2**14 slots, about 0.8% relative standard error at large
+# counts; small counts stay in the sketch's exact list mode.
+HLL_LG_K = 14
+
+
+def approx_distinct(col: str, lg_k: int = HLL_LG_K) -> F.Column:
+    """Distinct non-null values estimated with a mergeable HyperLogLog sketch (0 when none)."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k)), F.lit(0)).cast("double")
+
+
+def approx_daily_active_users(spark: SparkSession, data_dir: str, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Daily events per GPS province with a HyperLogLog estimate of distinct members."""
     wide = enriched_events(spark, data_dir, lookups=("users", "geo")).where(F.col("event_time").isNotNull())
     return wide.groupBy(utc_date("event_time").alias("dt"), "gps_province").agg(
-        F.count(F.lit(1)).alias("events"), F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_users"))
+        F.count(F.lit(1)).alias("events"), approx_distinct("user_id", lg_k).alias("approx_users"))
 
 
 def page_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,11 +223,11 @@ def geo_hourly_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("events"), F.countDistinct("username").alias("visitors"))
 
 
-def approx_cell_visitors(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Events per geohash cell with a HyperLogLog++ estimate of distinct visitors."""
+def approx_cell_visitors(spark: SparkSession, data_dir: str, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Events per geohash cell with a HyperLogLog estimate of distinct visitors."""
     ev = events(spark, data_dir).withColumn("geohash", geohash("lat", "lng")).where(F.col("geohash").isNotNull())
     return ev.groupBy("geohash").agg(
-        F.count(F.lit(1)).alias("events"), F.approx_count_distinct("username", rsd).cast("double").alias("approx_visitors"))
+        F.count(F.lit(1)).alias("events"), approx_distinct("username", lg_k).alias("approx_visitors"))
 
 
 def register_vs_gps_province(spark: SparkSession, data_dir: str) -> DataFrame:
