@@ -108,14 +108,13 @@ def geo_dimension_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     old = from_keyed_geo(read_table(spark, data_dir, "geo_area_dim"))
     n = new.select("geohash", *[F.col(c).alias(f"new_{c}") for c in ("province", "city", "region")])
     o = old.select("geohash", *[F.col(c).alias(f"old_{c}") for c in ("province", "city", "region")])
-    in_old = F.col("old_present")
-    in_new = F.col("new_present")
+    # Presence markers tell a missing cell from a cell whose values are all NULL.
     both = (o.withColumn("old_present", F.lit(True))
             .join(n.withColumn("new_present", F.lit(True)), "geohash", "full"))
     differs = F.lit(False)
     for c in ("province", "city", "region"):
         differs = differs | ~F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}"))
-    change = (F.when(in_old.isNull(), "added").when(in_new.isNull(), "stale")
+    change = (F.when(F.col("old_present").isNull(), "added").when(F.col("new_present").isNull(), "stale")
               .when(differs, "changed"))
     return (both.withColumn("change", change).where(F.col("change").isNotNull())
             .select("geohash", "change", "old_province", "old_city", "old_region",
