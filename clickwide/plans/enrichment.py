@@ -199,7 +199,7 @@ def json_decode_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw messages that cannot be decoded, where they sit and why."""
     _, bad = decode_events(read_table(spark, data_dir, "event_json"))
     return bad.select("kafka_partition", "kafka_offset", "kafka_ts", "reason",
-                      utf8_bytes(F.coalesce(F.col("value"), F.lit(""))).alias("value_bytes"))
+                      utf8_bytes("value").alias("value_bytes"))
 
 
 def topic_partition_progress(spark: SparkSession, data_dir: str) -> DataFrame:

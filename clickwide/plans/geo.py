@@ -162,8 +162,9 @@ def area_tree_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     parents = areas.select(F.col("id").alias("_pid"), F.col("level").alias("_plevel"))
     joined = areas.join(parents, areas["parentid"] == parents["_pid"], "left")
     problems = F.array(
-        F.when((F.col("parentid") != 0) & F.col("_pid").isNull(), F.lit("orphan")),
-        F.when(F.col("_pid").isNotNull() & (F.col("_plevel") != F.col("level") - 1), F.lit("level_gap")),
+        # A NULL parent is a missing link too; an unknown level never counts as the right one.
+        F.when(F.col("parentid").isNull() | ((F.col("parentid") != 0) & F.col("_pid").isNull()), F.lit("orphan")),
+        F.when(F.col("_pid").isNotNull() & ~F.col("_plevel").eqNullSafe(F.col("level") - 1), F.lit("level_gap")),
         F.when(is_blank("areaname"), F.lit("blank_name")),
         F.when(F.col("level").isin(4, 5) & (F.col("bd09_lat").isNull() | F.col("bd09_lng").isNull()),
                F.lit("missing_coordinates")),

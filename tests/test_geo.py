@@ -82,3 +82,13 @@ def test_jdbc_partitioned_read_round_trip(spark):
                           properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
     assert got.rdd.getNumPartitions() == 4
     assert sorted(tuple(r) for r in got.collect()) == sorted(rows)
+
+
+def test_tree_validation_reports_null_links_and_unknown_levels(spark, tmp_path):
+    from clickwide.plans.geo import area_tree_validation
+    rows = [(1, 0, 1, "P", None, None), (10, 1, None, "C", None, None), (100, 10, 3, " ", None, None),
+            (1000, None, 4, "leaf", 1.0, None), (2000, 777, 4, "orphan", 1.0, 2.0)]
+    spark.createDataFrame(rows, AREAS).write.parquet(str(tmp_path / "areas.parquet"))
+    got = sorted((r.id, r.problem) for r in area_tree_validation(spark, str(tmp_path)).collect())
+    assert got == [(10, "level_gap"), (100, "blank_name"), (100, "level_gap"), (1000, "missing_coordinates"),
+                   (1000, "orphan"), (2000, "orphan")]
