@@ -113,3 +113,18 @@ def test_width_report_has_every_declared_column(spark, data_dir):
 def test_enrichment_row_count_equals_events(spark, data_dir):
     from clickwide.plans.enrichment import event_enrichment
     assert event_enrichment(spark, data_dir).count() == read_table(spark, data_dir, "mall_events").count()
+
+
+def test_day_backfill_replaces_only_that_day_and_is_repeatable(spark, data_dir):
+    from clickwide.plans.enrichment import enriched_events, warehouse_day_backfill
+    root = os.path.join(tempfile.mkdtemp(prefix="backfill-"), "warehouse")
+    rows = warehouse_rows(enriched_events(spark, data_dir))
+    write_warehouse_batch(rows, root, "load-0")
+    before = {str(r.dt): r.n for r in read_warehouse(spark, root, rows.schema).groupBy("dt")
+              .agg(F.count(F.lit(1)).alias("n")).collect()}
+    first = warehouse_day_backfill(spark, data_dir, "2024-03-06", warehouse_root=root).count()
+    second = warehouse_day_backfill(spark, data_dir, "2024-03-06", warehouse_root=root).count()
+    after = {str(r.dt): r.n for r in read_warehouse(spark, root, rows.schema).groupBy("dt")
+             .agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert first == second == before["2024-03-06"]
+    assert after == before
