@@ -3,7 +3,8 @@
 The dimension at instant t is what folding only the changes committed at or before t
 gives. Per member id, the state after each commit time is the change with the highest seq
 among those committed so far (a running maximum in commit-time order, so a change that
-commits late with an older seq does not win). Live states with a username become intervals
+commits late with an older seq does not win; computed per member and day, so one member with a
+huge history is spread over many tasks). Live states with a username become intervals
 [from, to) per username; the username's holder at t is the live interval with the highest
 (seq, id) covering t. Cutting each username's timeline at every interval boundary gives
 disjoint segments with one holder each, so an event finds its profile with one range
@@ -15,17 +16,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from clickwide.operators.changelog import distinct_changes, member_id
+from clickwide.operators.sequence import with_neighbour, with_running_max
 from clickwide.schemas import PROFILE_COLUMNS
 
+# Commit times are cut into days for the per-member ordering steps.
+COMMIT_BUCKET_MS = 86_400_000
+
 
 def id_states(changes: DataFrame) -> DataFrame:
     """Per member id and commit time: the state from that time until the id's next commit."""
     log = distinct_changes(changes).withColumn("mid", member_id()).where(F.col("mid").isNotNull())
-    upto = Window.partitionBy("mid").orderBy("ts_ms").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    states = log.select("mid", "ts_ms", F.max(F.struct("seq", "op", "after")).over(upto).alias("_s"))
+    log = log.withColumn("_v", F.struct("seq", "op", "after"))
+    states = with_running_max(log, "mid", "ts_ms", "_v", "_s", COMMIT_BUCKET_MS)
     states = states.groupBy("mid", "ts_ms").agg(F.max("_s").alias("_s"))
-    nxt = Window.partitionBy("mid").orderBy("ts_ms")
-    return states.select("mid", F.col("ts_ms").alias("valid_from"), F.lead("ts_ms").over(nxt).alias("valid_to"),
+    states = with_neighbour(states, "mid", "ts_ms", [], "next", "_next", COMMIT_BUCKET_MS)
+    return states.select("mid", F.col("ts_ms").alias("valid_from"), F.col("_next.ts_ms").alias("valid_to"),
                          F.col("_s.seq").alias("seq"), F.col("_s.op").alias("op"), F.col("_s.after").alias("after"))
 
 

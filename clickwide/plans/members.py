@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from clickwide.functions.text import strip_white_space
 from clickwide.functions.time import utc_date
 from clickwide.operators.changelog import (current_state, distinct_changes, latest_changes, member_id,
                                            member_id_any, user_dimension)
+from clickwide.operators.sequence import with_neighbour
 from clickwide.schemas import MEMBER_CHANGES, PROFILE_COLUMNS
 from clickwide.session import run_folder
 from clickwide.sinks.keyed_table import VersionedTable
@@ -75,10 +76,9 @@ def username_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def member_change_log_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Redelivered changes and changes that contradict the member's previous state."""
     log = distinct_changes(changes(spark, data_dir)).withColumn("id", member_id())
-    w = Window.partitionBy("id").orderBy("seq")
-    seqd = (log.withColumn("_prev_op", F.lag("op").over(w))
-            .withColumn("_prev_after", F.lag("after").over(w))
-            .withColumn("_has_prev", F.lag("seq").over(w).isNotNull()))
+    seqd = (with_neighbour(log, "id", "seq", ["op", "after"], "prev", "_prev")
+            .withColumn("_prev_op", F.col("_prev.op")).withColumn("_prev_after", F.col("_prev.after"))
+            .withColumn("_has_prev", F.col("_prev").isNotNull()))
     upd = F.col("op").isin("u", "d")
     ins = F.col("op").isin("r", "c")
     prev_live = F.col("_has_prev") & (F.col("_prev_op") != "d")
@@ -96,8 +96,7 @@ def member_change_log_validation(spark: SparkSession, data_dir: str) -> DataFram
 def user_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validity intervals of every member profile version (a type-2 history)."""
     log = distinct_changes(changes(spark, data_dir)).withColumn("id", member_id())
-    w = Window.partitionBy("id").orderBy("seq")
-    nxt = log.withColumn("valid_to_ms", F.lead("ts_ms").over(w))
+    nxt = with_neighbour(log, "id", "seq", ["ts_ms"], "next", "_next").withColumn("valid_to_ms", F.col("_next.ts_ms"))
     versions = nxt.where(F.col("op").isin("r", "c", "u"))
     return versions.select(
         "seq", "id", *[F.col(f"after.{c}").alias(c) for c in ["username"] + PROFILE_COLUMNS[1:]],

@@ -74,3 +74,40 @@ def test_session_plan_orders_only_bucket_rows(spark):
     plan = gap_sessions(df, "username", "eventTime", GAP)._jdf.queryExecution().executedPlan().toString()
     window_at = plan.index("Window [")
     assert "HashAggregate" in plan[window_at:], plan
+
+
+def test_neighbours_across_buckets_match_a_plain_window(spark):
+    from clickwide.operators.sequence import with_neighbour
+    rnd = random.Random(2)
+    seqs = rnd.sample(range(10_000), 2000)
+    rows = [("hot" if i % 3 == 0 else (None if i % 17 == 0 else f"k{i % 40}"), s, f"v{s}")
+            for i, s in enumerate(seqs)]
+    df = spark.createDataFrame(rows, "k string, seq bigint, v string")
+    expect_prev, expect_next = {}, {}
+    by_key = {}
+    for k, s, v in rows:
+        by_key.setdefault(k, []).append((s, v))
+    for k, items in by_key.items():
+        items.sort()
+        for i, (s, v) in enumerate(items):
+            expect_prev[(k, s)] = items[i - 1][1] if i > 0 else None
+            expect_next[(k, s)] = items[i + 1][1] if i + 1 < len(items) else None
+    for width in (1, 7, 250, 1_000_000):
+        got_p = {(r.k, r.seq): (r._nb.v if r._nb else None)
+                 for r in with_neighbour(df, "k", "seq", ["v"], "prev", bucket_width=width).collect()}
+        got_n = {(r.k, r.seq): (r._nb.v if r._nb else None)
+                 for r in with_neighbour(df, "k", "seq", ["v"], "next", bucket_width=width).collect()}
+        assert got_p == expect_prev and got_n == expect_next, width
+
+
+def test_running_max_across_buckets(spark):
+    from clickwide.operators.sequence import with_running_max
+    rnd = random.Random(4)
+    rows = [("hot" if i % 3 == 0 else f"k{i % 30}", rnd.randrange(500), rnd.randrange(10_000)) for i in range(1500)]
+    df = spark.createDataFrame(rows, "k string, t bigint, v bigint")
+    expect = {}
+    for k, t, v in rows:
+        expect[(k, t)] = max(v2 for k2, t2, v2 in rows if k2 == k and t2 <= t)
+    for width in (1, 13, 1_000_000):
+        got = {(r.k, r.t): r._running for r in with_running_max(df, "k", "t", "v", bucket_width=width).collect()}
+        assert got == expect, width
