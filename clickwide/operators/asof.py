@@ -13,7 +13,7 @@ lookup and at most one match.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from clickwide.operators.changelog import distinct_changes, member_id
 from clickwide.operators.sequence import with_neighbour, with_running_max
@@ -45,8 +45,8 @@ def username_segments(changes: DataFrame) -> DataFrame:
     cuts = (live.select("username", F.col("valid_from").alias("t"))
             .unionByName(live.where(F.col("valid_to").isNotNull()).select("username", F.col("valid_to").alias("t")))
             .distinct())
-    w = Window.partitionBy("username").orderBy("t")
-    segments = cuts.select("username", F.col("t").alias("seg_from"), F.lead("t").over(w).alias("seg_to"))
+    segments = with_neighbour(cuts, "username", "t", [], "next", "_next", COMMIT_BUCKET_MS).select(
+        "username", F.col("t").alias("seg_from"), F.col("_next.t").alias("seg_to"))
     covering = segments.join(live.withColumnRenamed("username", "_u"),
                              (segments["username"] == F.col("_u")) & (F.col("valid_from") <= F.col("seg_from"))
                              & (F.col("valid_to").isNull() | (F.col("seg_to").isNotNull()
