@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickwide.functions.time import utc_date
 from clickwide.plans import insights, traffic
 from clickwide.sources.tables import read_table
+from tests.support import scale_dir
 
 
 def test_approx_daily_active_users_within_5_percent(spark, data_dir):
@@ -102,3 +103,14 @@ def test_forecast_covers_every_province_hour(spark, data_dir):
     assert fc.where(F.col("expected_events") < 0).count() == 0
     per = fc.groupBy("gps_province").agg(F.countDistinct("hour_of_day").alias("h")).collect()
     assert per and all(1 <= r.h <= 24 for r in per)
+
+
+def test_segments_handle_events_without_a_type(spark):
+    """Events with a null type or channel count toward a member's total but toward no share."""
+    odd = scale_dir("odd")
+    seg = insights.user_behavior_segments(spark, odd)
+    shares = [c for c in seg.columns if c.startswith("share_")]
+    assert seg.count() == seg.select("username").distinct().count()
+    assert seg.where(F.greatest(*[F.col(c).isNull() for c in shares + ["night_share"]])).count() == 0
+    total = sum((F.col(c) for c in shares), F.lit(0.0))
+    assert seg.where(total > 1.0 + 1e-9).count() == 0
