@@ -2,7 +2,9 @@
 analyses meet their stated laws."""
 
 import math
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickwide.functions.time import utc_date
@@ -105,6 +107,7 @@ def test_forecast_covers_every_province_hour(spark, data_dir):
     assert per and all(1 <= r.h <= 24 for r in per)
 
 
+@pytest.mark.skipif(not os.path.isdir(scale_dir("odd")), reason="no odd-row tables")
 def test_segments_handle_events_without_a_type(spark):
     """Events with a null type or channel count toward a member's total but toward no share."""
     odd = scale_dir("odd")
