@@ -87,11 +87,10 @@ def banded_distance(left: Column, right: Column, edits: int) -> Column:
     main one: whether the beginnings of the lines that end there are that close. A
     character of ``right`` moves all diagonals on at once.
     """
-    x, y = F.split(left, ""), F.split(right, "")
     every = (1 << (2 * edits + 1)) - 1
     start = F.struct(*(F.lit(((1 << (k + 1)) - 1) << edits & every).alias(f"r{k}") for k in range(edits + 1)))
 
-    def advance(state, j):
+    def advance(x, y, state, j):
         same = F.lit(0)
         for b in range(2 * edits + 1):
             i = j + (b - edits)
@@ -106,13 +105,18 @@ def banded_distance(left: Column, right: Column, edits: int) -> Column:
             below = row
         return F.struct(*rows)
 
-    last = F.length(left) - F.length(right) + edits
+    last = F.call_function("shiftleft", F.lit(1), (F.length(left) - F.length(right) + edits).cast("int"))
+
     def distance(state):
-        return F.coalesce(*(F.when(F.expr("true") & (F.shiftright(state[f"r{k}"], 0).bitwiseAND(F.element_at(
-            F.array(*(F.lit(1 << b) for b in range(2 * edits + 1))), last + 1)) != 0), k) for k in range(edits + 1)))
+        return F.coalesce(*(F.when(state[f"r{k}"].bitwiseAND(last) != 0, k) for k in range(edits + 1)))
+
+    def compare(chars):  # a variable of its own, so that the lines are split once
+        return F.aggregate(F.sequence(F.lit(1), F.size(chars["y"])), start,
+                           lambda state, j: advance(chars["x"], chars["y"], state, j), distance)
 
+    chars = F.struct(F.split(left, "").alias("x"), F.split(right, "").alias("y"))
     return F.when(F.abs(F.length(left) - F.length(right)) <= edits, F.when(F.length(right) == 0, F.length(left)).otherwise(
-        F.aggregate(F.sequence(F.lit(1), F.length(right)), start, advance, distance)))
+        F.get(F.transform(F.array(chars), compare), F.lit(0))))
 
 
 def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
