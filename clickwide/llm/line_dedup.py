@@ -90,11 +90,13 @@ def banded_distance(left: Column, right: Column, edits: int) -> Column:
     every = (1 << (2 * edits + 1)) - 1
     start = F.struct(*(F.lit(((1 << (k + 1)) - 1) << edits & every).alias(f"r{k}") for k in range(edits + 1)))
 
-    def advance(x, y, state, j):
-        same = F.lit(0)
-        for b in range(2 * edits + 1):
-            i = j + (b - edits)
-            same = same.bitwiseOR(F.when((i >= 1) & (F.get(x, i - 1) == F.get(y, j - 1)), 1 << b).otherwise(0))
+    def equal(x, y, j):
+        """The diagonals on which character j of ``right`` has its equal in ``left``."""
+        return sum((
+            F.when((j + (b - edits) >= 1) & (F.get(x, j + (b - edits - 1)) == F.get(y, j - 1)), 1 << b).otherwise(0)
+            for b in range(1, 2 * edits + 1)), F.when((j > edits) & (F.get(x, j - (edits + 1)) == F.get(y, j - 1)), 1).otherwise(0))
+
+    def advance(state, same):
         rows, below = [], None
         for k in range(edits + 1):
             row = state[f"r{k}"].bitwiseAND(same)
@@ -111,8 +113,8 @@ def banded_distance(left: Column, right: Column, edits: int) -> Column:
         return F.coalesce(*(F.when(state[f"r{k}"].bitwiseAND(last) != 0, k) for k in range(edits + 1)))
 
     def compare(chars):  # a variable of its own, so that the lines are split once
-        return F.aggregate(F.sequence(F.lit(1), F.size(chars["y"])), start,
-                           lambda state, j: advance(chars["x"], chars["y"], state, j), distance)
+        return F.aggregate(F.transform(F.sequence(F.lit(1), F.size(chars["y"])), lambda j: equal(chars["x"], chars["y"], j)),
+                           start, advance, distance)
 
     chars = F.struct(F.split(left, "").alias("x"), F.split(right, "").alias("y"))
     return F.when(F.abs(F.length(left) - F.length(right)) <= edits, F.when(F.length(right) == 0, F.length(left)).otherwise(
