@@ -8,7 +8,9 @@ enough in the parts that follow it, are compared exactly.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from clickwide.llm.words import mix, shingles, slices, split_words
 from clickwide.session import checkpoint_root
 
 #: Parts after the agreeing one whose differences are bounded too, at 8 bits each.
-FOLLOWING = 8
+FOLLOWING = 16
 #: Fewest shingles of a larger set that are looked up elsewhere before it is compared.
 PROBES = 16
 
@@ -36,9 +38,23 @@ def _level(n: int) -> int:
     return max(0, (max(n, 1) // PROBES).bit_length() - 1)
 
 
+@functools.cache
+def _needed(probes: int, percent: int) -> int:
+    """Probes that a similar set has too, but for a chance below one in a billion: each is
+    one of the shared shingles with at least the similarity as its probability."""
+    share, total, k = percent / 100, 0.0, 0
+    while k < probes:
+        total += comb(probes, k) * share ** k * (1 - share) ** (probes - k)
+        if total > 1e-9:
+            break
+        k += 1
+    return k
+
+
 def set_summaries(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """(doc_id, n_shingles, low, high, own, shown): set size, a 128-bit digest of the set,
-    its probes, and the shingles that sets of a similar size might probe for."""
+    """(doc_id, n_shingles, low, high, own, shown, needed): set size, a 128-bit digest of the
+    set, its probes, the shingles that sets of a similar size might probe for, and how many
+    of its probes another set must have to be compared."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             rows = []
@@ -47,41 +63,41 @@ def set_summaries(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 probes, shown = (own[place >> np.uint64(64 - k) == 0] if k else own
                                  for k in (_level(n), _level(n * percent // 100)))
                 rows.append((n, int(own.sum(dtype=np.uint64).astype(np.int64)), int(mix(own).sum(dtype=np.uint64).astype(np.int64)),
-                             probes.astype(np.int64), shown.astype(np.int64)))
-            n, low, high, probes, shown = zip(*rows) if rows else ([],) * 5
+                             probes.astype(np.int64), shown.astype(np.int64),
+                             _needed(len(probes), percent) if _level(n) else -(-n * percent // 100)))
+            n, low, high, probes, shown, needed = zip(*rows) if rows else ([],) * 6
             yield pa.record_batch([batch["doc_id"], pa.array(n, pa.int64()), pa.array(low, pa.int64()), pa.array(high, pa.int64()),
-                                   pa.array(probes, pa.list_(pa.int64())), pa.array(shown, pa.list_(pa.int64()))],
-                                  names=["doc_id", "n_shingles", "low", "high", "own", "shown"])
+                                   pa.array(probes, pa.list_(pa.int64())), pa.array(shown, pa.list_(pa.int64())),
+                                   pa.array(needed, pa.int64())],
+                                  names=["doc_id", "n_shingles", "low", "high", "own", "shown", "needed"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_shingles long, low long, high long, own array<long>, shown array<long>")
+        run, "doc_id long, n_shingles long, low long, high long, own array<long>, shown array<long>, needed long")
 
 
 def _worth_comparing(summaries: DataFrame) -> DataFrame:
-    """Ids of sets that share two probes with others, or all of fewer.
+    """Ids of sets that have the needed number of probes in common with other sets.
 
-    A set of up to 31 shingles probes for all of them, so that nothing is missed. A larger
-    one has about 16 to 32 probes, and two sets that are to be linked share at least four
-    fifths of them on average: fewer than two by a chance below one in a billion.
+    A set of up to 31 shingles probes for all of them, a larger one for about 16 to 32.
     """
     shown = summaries.select("doc_id", F.explode("shown").alias("shingle"))
     shared = (shown.groupBy("shingle").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
               .where("a <> b").select("shingle"))
-    return (summaries.select("doc_id", F.size("own").alias("probes"), F.explode_outer("own").alias("shingle"))
-            .join(shared.withColumn("found", F.lit(1)), "shingle", "left")
-            .groupBy("doc_id").agg(F.max("probes").alias("probes"), F.count("found").alias("found"))
-            .where(F.col("found") >= F.least(F.lit(2), "probes")).select("doc_id"))
+    return (summaries.select("doc_id", "needed", F.explode("own").alias("shingle")).join(shared, "shingle", "left_semi")
+            .groupBy("doc_id", "needed").agg(F.count("*").alias("found")).where("found >= needed").select("doc_id")
+            .union(summaries.where("needed = 0").select("doc_id")))
 
 
-def part_keys(own: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """(key, following) of every part of a set, for its size band and the one below.
+def part_keys(own: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(key, following, parts) of every part of a set, for its size band and the one below.
 
     Sets in a band are within the similarity's factor in size, and two similar sets always
-    share a band's keys. ``following`` holds 8 parity bits of each of the next parts.
+    share a band's keys. ``following`` holds 8 parity bits of each of the next parts, eight
+    parts in a column; ``parts`` is their number in all.
     """
     share = percent / 100
     band = int(np.floor(np.log(len(own)) / -np.log(share) + 1e-9)) if len(own) > 1 else 0
-    keys, following = [], []
+    keys, following, counts = [], [], []
     for pair in (band - 1, band):
         largest = int(share ** -(pair + 2) + 1e-6)
         parts = 2 * largest * (100 - percent) // (100 + percent) + 1
@@ -94,12 +110,13 @@ def part_keys(own: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
         again = mix(dealt)[order]
         sums[filled] = np.bitwise_xor.reduceat(again, begins[filled])
         bits[filled] = np.bitwise_xor.reduceat(np.uint64(1) << (again >> np.uint64(61)), begins[filled])
-        after = np.zeros(parts, dtype=np.uint64)
+        after = np.zeros((parts, FOLLOWING // 8), dtype=np.uint64)
         for k in range(min(FOLLOWING, parts - 1)):
-            after |= np.roll(bits, -1 - k) << np.uint64(8 * k)
+            after[:, k // 8] |= np.roll(bits, -1 - k) << np.uint64(8 * (k % 8))
         keys.append(mix(sums + mix(np.arange(parts, dtype=np.uint64) + np.uint64((pair + 2) << 40))))
         following.append(after)
-    return np.concatenate(keys), np.concatenate(following)
+        counts.append(np.full(parts, parts))
+    return np.concatenate(keys), np.concatenate(following), np.concatenate(counts)
 
 
 def _shingle_sets(docs: DataFrame, words: int) -> DataFrame:
@@ -112,21 +129,28 @@ def _shingle_sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n long, shingles binary")
 
 
-def _part_rows(sets: DataFrame, percent: int, smallest: int | None = None) -> DataFrame:
-    """(key, doc_id, n, following) of every part, or of the ``smallest`` keys of each set."""
+def _part_rows(sets: DataFrame, percent: int) -> DataFrame:
+    """(key, doc_id, n, parts, next0, next1) of every part of every set."""
     def run(batches):
         for batch in slices(batches, "doc_id"):
-            rows = []
-            for own in batch["shingles"].to_pylist():
-                key, after = part_keys(np.frombuffer(own, dtype=np.uint64), percent)
-                rows.append((key, after) if smallest is None else (np.sort(key)[:smallest], after[:smallest]))
-            sizes = [len(key) for key, _ in rows]
-            yield pa.record_batch([pa.array(np.concatenate([k for k, _ in rows]).astype(np.int64)),
-                                   pa.array(np.repeat(batch["doc_id"].to_numpy(), sizes)), pa.array(np.repeat(batch["n"].to_numpy(), sizes)),
-                                   pa.array(np.concatenate([a for _, a in rows]).astype(np.int64))],
-                                  names=["key", "doc_id", "n", "following"])
+            rows = [part_keys(np.frombuffer(own, dtype=np.uint64), percent) for own in batch["shingles"].to_pylist()]
+            key, after, parts = (np.concatenate(x) for x in zip(*rows))
+            sizes = [len(row[0]) for row in rows]
+            yield pa.record_batch([pa.array(key.astype(np.int64)), *(pa.array(np.repeat(batch[c].to_numpy(), sizes)) for c in ("doc_id", "n")),
+                                   pa.array(parts), *(pa.array(x) for x in after.astype(np.int64).T.copy())],
+                                  names=["key", "doc_id", "n", "parts", "next0", "next1"])
+
+    return sets.mapInArrow(run, "key long, doc_id long, n long, parts long, next0 long, next1 long")
+
+
+def _smallest_keys(sets: DataFrame, percent: int, number: int = 6) -> DataFrame:
+    def run(batches):
+        for batch in slices(batches, "doc_id"):
+            rows = [np.sort(part_keys(np.frombuffer(own, dtype=np.uint64), percent)[0])[:number] for own in batch["shingles"].to_pylist()]
+            yield pa.record_batch([pa.array(np.concatenate(rows).astype(np.int64)),
+                                   pa.array(np.repeat(batch["doc_id"].to_numpy(), [len(row) for row in rows]))], names=["key", "doc_id"])
 
-    return sets.mapInArrow(run, "key long, doc_id long, n long, following long")
+    return sets.mapInArrow(run, "key long, doc_id long")
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -166,7 +190,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
 
     # Copies with small changes mostly share one of their smallest keys: linking each to the
     # first that has it joins large groups without looking at all their pairs.
-    heads = _part_rows(sets, percent, smallest=4).select("key", "doc_id").distinct()
+    heads = _smallest_keys(sets, percent).distinct()
     first = heads.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a <> last")
     stars = heads.join(first, "key").where("a <> doc_id").select("a", F.col("doc_id").alias("b")).distinct()
     links = _links(stars, sets, percent).checkpoint()
@@ -176,10 +200,16 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     parts = (_part_rows(sets, percent).join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
              .withColumn("component", F.coalesce("component", "doc_id")))
     x, y = parts.alias("x"), parts.alias("y")
-    differs = F.col("x.following").bitwiseXOR(F.col("y.following"))
+    # Similar sets differ in so many shingles at most. In a ring of parts there is a start
+    # from which no stretch of parts has more than its share of them.
+    most = F.floor((F.col("x.n") + F.col("y.n")) * (100 - percent) / (100 + percent))
+    differ = [F.col(f"x.next{k}").bitwiseXOR(F.col(f"y.next{k}")) for k in range(FOLLOWING // 8)]
     near = F.lit(True)
-    for k in range(1, FOLLOWING + 1):
-        near = near & (F.bit_count(differs.bitwiseAND(F.lit((1 << 8 * k) - 1 if k < 8 else -1))) <= k)
+    for k in (1, 2, 4, 8, 12, 16):
+        found = F.bit_count(differ[0].bitwiseAND(F.lit((1 << 8 * k) - 1 if k < 8 else -1)))
+        if k > 8:
+            found = found + F.bit_count(differ[1].bitwiseAND(F.lit((1 << 8 * (k - 8)) - 1 if k < 16 else -1)))
+        near = near & (found * F.col("x.parts") <= F.least(F.lit(k + 1), "x.parts") * most)
     pairs = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.doc_id") < F.col("y.doc_id"))
                    & (F.col("x.component") != F.col("y.component"))
                    & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")) & near)
