@@ -11,24 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from clickwide.functions.sql import register_functions, register_views
 from clickwide.sources.tables import read_table
 
-GEO_BUILD_SQL = """
-SELECT geohash, province, city, coalesce(region, '') AS region
-FROM (
-  SELECT geohash, province, city, region,
-         row_number() OVER (PARTITION BY geohash
-                            ORDER BY province ASC NULLS FIRST, city ASC NULLS FIRST, region ASC NULLS FIRST) AS rn
-  FROM (
-    SELECT geo_rowkey5(lv4.bd09_lat, lv4.bd09_lng) AS geohash,
-           lv1.areaname AS province, lv2.areaname AS city, lv3.areaname AS region
-    FROM areas lv4
-    JOIN areas lv3 ON lv4.level = 4 AND lv4.bd09_lat IS NOT NULL AND lv4.bd09_lng IS NOT NULL
-                   AND lv4.parentid = lv3.id
-    JOIN areas lv2 ON lv3.parentid = lv2.id
-    JOIN areas lv1 ON lv2.parentid = lv1.id
-  ) flat
-  WHERE geohash IS NOT NULL
-) ranked
-WHERE rn = 1 AND province IS NOT NULL AND trim(province) != '' AND city IS NOT NULL AND trim(city) != ''
+#: Names above each district are looked up once, so that the many streets join one table.
+CELL_NAMES = """
+WITH district AS (
+  SELECT d.id, named_struct('province', p.areaname, 'city', c.areaname, 'region', d.areaname) AS names
+  FROM areas AS d, areas AS c, areas AS p
+  WHERE c.id = d.parentid AND p.id = c.parentid
+), cell AS (
+  SELECT geo_rowkey5(street.bd09_lat, street.bd09_lng) AS geohash, min(district.names) AS names
+  FROM areas AS street INNER JOIN district ON district.id = street.parentid
+  WHERE street.level = 4
+  GROUP BY ALL
+)
+SELECT geohash, names.province, names.city, ifnull(names.region, '') AS region
+FROM cell
+WHERE geohash IS NOT NULL AND length(trim(names.province)) > 0 AND length(trim(names.city)) > 0
 """
 
 
@@ -36,7 +33,7 @@ def geo_dimension_sql(spark: SparkSession, areas: DataFrame) -> DataFrame:
     """Run the SQL form of the geo build over ``areas``."""
     register_functions(spark)
     register_views(spark, {"areas": areas})
-    return spark.sql(GEO_BUILD_SQL)
+    return spark.sql(CELL_NAMES)
 
 
 def geo_dimension_build_sql(spark: SparkSession, data_dir: str) -> DataFrame:
