@@ -20,7 +20,8 @@ MAX_EDITS = 2
 #: Shortest line that is compared by edits; a change of a shorter one may well be its point.
 MIN_EDIT_CHARS = 60
 #: Letters whose counts are compared before two lines are. One edit changes two at most.
-LETTERS = "etaoinrh"
+LETTERS = "etaoinrhsldcumgb"
+ALL_LETTERS = "abcdefghijklmnopqrstuvwxyz"
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
@@ -63,20 +64,24 @@ def substring_rows(lines: DataFrame, edits: int) -> DataFrame:
     return lines.select(*(c for c in lines.columns if c != "line"), F.explode(F.array_distinct(F.array(*parts))).alias("part"))
 
 
+def _count(line: Column, letter: str) -> Column:
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter), F.lit("")))
+
+
 def letter_counts(line: Column) -> Column:
-    """How often each of ``LETTERS`` is in a line, modulo 256, packed into one number."""
+    """How often each of ``LETTERS`` is in a line, modulo 16, packed into one number."""
     total = F.lit(0).cast("long")
     for k, letter in enumerate(LETTERS):
-        n = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter), F.lit("")))
-        total = total.bitwiseOR(F.shiftleft(n.cast("long").bitwiseAND(F.lit(255)), 8 * k))
+        total = total.bitwiseOR(F.shiftleft(_count(line, letter).cast("long").bitwiseAND(F.lit(15)), 4 * k))
     return total
 
 
 def _letters_differ(x: Column, y: Column) -> Column:
+    """A lower bound of how far two packed letter counts are apart."""
     total = F.lit(0)
     for k in range(len(LETTERS)):
-        gap = F.abs(F.shiftrightunsigned(x, 8 * k).bitwiseAND(F.lit(255)) - F.shiftrightunsigned(y, 8 * k).bitwiseAND(F.lit(255)))
-        total = total + F.least(gap, 256 - gap)
+        gap = (F.shiftrightunsigned(x, 4 * k) - F.shiftrightunsigned(y, 4 * k)).bitwiseAND(F.lit(15))
+        total = total + F.least(gap, 16 - gap)
     return total
 
 
@@ -140,8 +145,9 @@ def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
         *(F.col(f"{side}.{key}").alias(f"{side}_{key}") for side in "xy" for key in keys)).distinct()
     texts = [long.select(*(F.col(key).alias(f"{side}_{key}") for key in keys), F.col("first").alias(f"{side}_first"),
                          F.col("line").alias(f"{side}_line")) for side in "xy"]
+    apart = sum((F.abs(_count(F.col("x_line"), c) - _count(F.col("y_line"), c)) for c in ALL_LETTERS), F.lit(0))
     near = (pairs.join(texts[0], ["x_key", "x_key2"]).join(texts[1], ["y_key", "y_key2"])
-            .where(banded_distance(F.col("x_line"), F.col("y_line"), edits).isNotNull()))
+            .where(F.when(apart <= 2 * edits, banded_distance(F.col("x_line"), F.col("y_line"), edits)).isNotNull()))
     x_later = F.col("x_first") > F.col("y_first")
     edited = near.select(*(F.when(x_later, F.col(f"x_{key}")).otherwise(F.col(f"y_{key}")).alias(key) for key in keys)).distinct()
     firsts = (lines.groupBy(*keys).agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("n"))
