@@ -80,7 +80,7 @@ def _letters_differ(x: Column, y: Column) -> Column:
     """A lower bound of how far two packed letter counts are apart."""
     total = F.lit(0)
     for k in range(len(LETTERS)):
-        gap = (F.shiftrightunsigned(x, 4 * k) - F.shiftrightunsigned(y, 4 * k)).bitwiseAND(F.lit(15))
+        gap = F.abs(F.shiftright(x, 4 * k).bitwiseAND(F.lit(15)) - F.shiftright(y, 4 * k).bitwiseAND(F.lit(15)))
         total = total + F.least(gap, 16 - gap)
     return total
 
