@@ -137,7 +137,8 @@ def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     lines = document_lines(docs)
     keys = ["key", "key2"]
     different = lines.groupBy(*keys).agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.first("line").alias("line"))
-    long = different.where(F.length("line") >= MIN_EDIT_CHARS).select(*keys, "first", "line")
+    # Asking for ``first`` keeps it in every use of this table, so that they share one shuffle.
+    long = different.where((F.length("line") >= MIN_EDIT_CHARS) & F.col("first").isNotNull()).select(*keys, "first", "line")
     marked = long.select(*keys, letter_counts(F.col("line")).alias("letters"), "line")
     x, y = substring_rows(marked, edits).alias("x"), segment_rows(marked, edits).alias("y")
     pairs = x.join(y, (F.col("x.part") == F.col("y.part")) & (F.col("x.key") != F.col("y.key"))
