@@ -130,17 +130,17 @@ def _shingle_sets(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _part_rows(sets: DataFrame, percent: int) -> DataFrame:
-    """(key, doc_id, n, parts, next0, next1) of every part of every set."""
+    """(key, doc_id, n, component, parts, next0, next1) of every part of every set."""
     def run(batches):
         for batch in slices(batches, "doc_id"):
             rows = [part_keys(np.frombuffer(own, dtype=np.uint64), percent) for own in batch["shingles"].to_pylist()]
             key, after, parts = (np.concatenate(x) for x in zip(*rows))
             sizes = [len(row[0]) for row in rows]
-            yield pa.record_batch([pa.array(key.astype(np.int64)), *(pa.array(np.repeat(batch[c].to_numpy(), sizes)) for c in ("doc_id", "n")),
+            yield pa.record_batch([pa.array(key.astype(np.int64)), *(pa.array(np.repeat(batch[c].to_numpy(), sizes)) for c in ("doc_id", "n", "component")),
                                    pa.array(parts), *(pa.array(x) for x in after.astype(np.int64).T.copy())],
-                                  names=["key", "doc_id", "n", "parts", "next0", "next1"])
+                                  names=["key", "doc_id", "n", "component", "parts", "next0", "next1"])
 
-    return sets.mapInArrow(run, "key long, doc_id long, n long, parts long, next0 long, next1 long")
+    return sets.mapInArrow(run, "key long, doc_id long, n long, component long, parts long, next0 long, next1 long")
 
 
 def _smallest_keys(sets: DataFrame, percent: int, number: int = 6) -> DataFrame:
@@ -197,8 +197,9 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     groups = connected_components(links)
 
     # All other pairs that can be similar: in different groups so far, but agreeing in a part.
-    parts = (_part_rows(sets, percent).join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-             .withColumn("component", F.coalesce("component", "doc_id")))
+    grouped = sets.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
+        "doc_id", "n", "shingles", F.coalesce("component", "doc_id").alias("component"))
+    parts = _part_rows(grouped, percent)
     x, y = parts.alias("x"), parts.alias("y")
     # Similar sets differ in so many shingles at most. In a ring of parts there is a start
     # from which no stretch of parts has more than its share of them.
