@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, functions as F, types as T
 from clickwide.functions.geo import geo_rowkey
 from clickwide.functions.text import url_prefix
 from clickwide.schemas import WIDE, WIDE_COLUMNS
+from clickwide.session import checkpoint_root
 
 # Largest estimated size of a dimension that is broadcast to every task.
 BROADCAST_MAX_BYTES = 256 * 1024 * 1024
@@ -146,29 +147,28 @@ def enrich(events: DataFrame, users: DataFrame | None, geo: DataFrame | None, pa
 
 def enrich_with_retry(events: DataFrame, load_users: Callable[[], DataFrame], geo: DataFrame, pages: DataFrame,
                       retries: int = 3, delay_s: float = 5.0, wait: Callable[[float], None] = time.sleep,
-                      materialise: Callable[[DataFrame], DataFrame] | None = None,
                       keep_markers: bool = False) -> DataFrame:
     """Enrich, trying a missed user lookup again ``retries`` times, ``delay_s`` apart.
 
     A miss is an event with a non-null username that the dimension lacks (decided by the
     hit marker, not by payload columns, which may be NULL). Between rounds the whole batch
     waits once and ``load_users`` reloads the dimension; only the misses are joined again.
-    Events still missing after the last round keep NULL user columns. ``materialise`` pins
-    each round's misses (for example ``DataFrame.checkpoint``) so that later rounds do not
-    recompute earlier ones.
+    Events still missing after the last round keep NULL user columns. Each round's join is
+    checkpointed before hits and misses are told apart, so an event is always exactly one of
+    them, and the users of the last round are let go before they are loaded again.
     """
+    checkpoint_root(events.sparkSession)
     prepared = prepare_events(events)
-    first = join_users(prepared, load_users())
+    first = join_users(prepared, load_users()).checkpoint()
     miss_cond = F.col("_uhit").isNull() & F.col("username").isNotNull()
     settled = first.where(~miss_cond)
     misses = first.where(miss_cond).select(*prepared.columns)
     for _ in range(retries):
-        if materialise is not None:
-            misses = materialise(misses)
         if misses.isEmpty():
             break
         wait(delay_s)
-        again = join_users(misses, load_users())
+        release_pinned()
+        again = join_users(misses, load_users()).checkpoint()
         settled = settled.unionByName(again.where(~miss_cond))
         misses = again.where(miss_cond).select(*prepared.columns)
     user_fields = [f for f in first.schema.fields if f.name not in prepared.columns]

@@ -143,9 +143,12 @@ def stratified_event_sample(spark: SparkSession, data_dir: str, fraction: float
     """Keep every row (repeats separately) independently with probability ``fraction``.
 
     The same fraction in every event-type stratum makes per-row Bernoulli sampling a
-    stratified sample; the seed makes it repeatable for the same input files.
+    stratified sample. A hash of the seed and the row's place in its file decides, so the
+    same files give the same sample on any number of cores.
     """
-    return events(spark, data_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
+    rows = events(spark, data_dir)
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return rows.where(F.pmod(place, F.lit(1 << 40)) < int(fraction * (1 << 40))).select(*rows.columns)
 
 
 # ---- traffic ----------------------------------------------------------------------------
