@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickwide.session import checkpoint_root
-
 #: Shorter lines are never removed: headings, dates and the like repeat rightly.
 MIN_CHARS = 20
 #: Edits up to which two lines count as one, if they are long enough.
@@ -139,15 +137,16 @@ def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     different = lines.groupBy(*keys).agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.first("line").alias("line"))
     # Asking for ``first`` keeps it in every use of this table, so that they share one shuffle.
     long = different.where((F.length("line") >= MIN_EDIT_CHARS) & F.col("first").isNotNull()).select(*keys, "first", "line")
-    marked = long.select(*keys, letter_counts(F.col("line")).alias("letters"), "line")
+    # One key is enough to find pairs: a line that shares it by chance is told apart by its text.
+    marked = long.select("key", letter_counts(F.col("line")).alias("letters"), "line")
     x, y = substring_rows(marked, edits).alias("x"), segment_rows(marked, edits).alias("y")
     pairs = x.join(y, (F.col("x.part") == F.col("y.part")) & (F.col("x.key") != F.col("y.key"))
                    & (_letters_differ(F.col("x.letters"), F.col("y.letters")) <= 2 * edits)).select(
-        *(F.col(f"{side}.{key}").alias(f"{side}_{key}") for side in "xy" for key in keys)).distinct()
+        *(F.col(f"{side}.key").alias(f"{side}_key") for side in "xy")).distinct()
     texts = [long.select(*(F.col(key).alias(f"{side}_{key}") for key in keys), F.col("first").alias(f"{side}_first"),
                          F.col("line").alias(f"{side}_line")) for side in "xy"]
     apart = sum((F.abs(_count(F.col("x_line"), c) - _count(F.col("y_line"), c)) for c in ALL_LETTERS), F.lit(0))
-    near = (pairs.join(texts[0], ["x_key", "x_key2"]).join(texts[1], ["y_key", "y_key2"])
+    near = (pairs.join(texts[0], "x_key").join(texts[1], "y_key")
             .where(F.when(apart <= 2 * edits, banded_distance(F.col("x_line"), F.col("y_line"), edits)).isNotNull()))
     x_later = F.col("x_first") > F.col("y_first")
     edited = near.select(*(F.when(x_later, F.col(f"x_{key}")).otherwise(F.col(f"y_{key}")).alias(key) for key in keys)).distinct()
