@@ -26,3 +26,16 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(username), IsNotNull(eventTime)]" in plan
     assert "ReadSchema: struct<username:string,session_id:string,eventTime:bigint>" in plan
+
+
+def test_sample_does_not_depend_on_how_files_are_split(spark, data_dir):
+    from clickwide.plans.traffic import stratified_event_sample
+    from tests.support import normalise
+    whole = normalise(stratified_event_sample(spark, data_dir, fraction=0.05).collect())
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        assert normalise(stratified_event_sample(spark, data_dir, fraction=0.05).collect()) == whole
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert whole
