@@ -1,7 +1,8 @@
 """Find benchmark passages in training texts, also edited or paraphrased ones.
 
-Word n-grams of the test items that are rare in the corpus mark the places to look at;
-a local alignment of the item's words there says how much of it the text holds.
+Pairs of successive words that a text shares with a test item mark the places to look at.
+Where there are as many as a passage of the wanted score must keep, a local alignment of
+the item's words says how much of it the text holds.
 """
 
 from __future__ import annotations
@@ -13,13 +14,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickwide.llm.alignment import align, regions
-from clickwide.llm.words import NOT_ALNUM, shingles, slices, split_words
+from clickwide.llm.alignment import align
+from clickwide.llm.words import NOT_ALNUM, Words, shingles, slices, split_words
 
 #: Words in a seed.
-SEED = 3
+SEED = 2
+#: Words of the shortest item looked for.
+MIN_WORDS = 3
 #: Bytes of test items looked for in one pass over the documents.
 BLOCK_BYTES = 32 << 20
+#: Shared seeds of texts and items held at a time, unless a single text has more.
+MAX_HITS = 4 << 20
 
 
 class Seeds:
@@ -30,70 +35,79 @@ class Seeds:
         self.words = split_words(pa.array([text for _, text in items], pa.string()), breaks=NOT_ALNUM)
         hashes, first = shingles(self.words, SEED)
         item = np.repeat(np.arange(len(items)), np.diff(first))
+        self.length = np.diff(self.words.first)
+        long_enough = self.length[item] >= MIN_WORDS
+        place = (np.arange(len(hashes)) - first[:-1][item])[long_enough]
+        hashes, item = hashes[long_enough], item[long_enough]
         order = np.argsort(hashes, kind="stable")
-        self.hashes, self.item = hashes[order], item[order]
-        self.place = (np.arange(len(hashes)) - first[:-1][item])[order] if len(items) else order
-        self.filter()
-
-    def filter(self, keep: np.ndarray | None = None) -> None:
-        if keep is not None:
-            self.hashes, self.item, self.place = self.hashes[keep], self.item[keep], self.place[keep]
+        self.hashes, self.item, self.place = hashes[order], item[order], place[order]
         self.marks = np.zeros(1 << 20, dtype=bool)
         self.marks[self.hashes & np.uint64((1 << 20) - 1)] = True
 
     def item_words(self, i: int) -> np.ndarray:
         return self.words.hashes[self.words.first[i]:self.words.first[i + 1]]
 
-    def find(self, hashes: np.ndarray) -> np.ndarray:
-        """Places in ``hashes`` that hold a seed."""
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Places in ``hashes`` that hold seeds, and which seeds: from one index up to another."""
         maybe = np.flatnonzero(self.marks[hashes & np.uint64((1 << 20) - 1)])
-        own = hashes[maybe]
-        at = np.searchsorted(self.hashes, own)
-        return maybe[(at < len(self.hashes)) & (self.hashes[np.minimum(at, len(self.hashes) - 1)] == own)] if len(self.hashes) else maybe[:0]
-
-    def keep_rare(self, counts: dict[int, int]) -> None:
-        """Keep the rarer half of each item's seeds, and those as rare as its median one."""
-        n = np.array([counts.get(int(h), 0) for h in self.hashes.astype(np.int64)])
-        limit = np.array([np.median(n[self.item == i]) if (self.item == i).any() else 0 for i in range(len(self.ids))])
-        self.filter(n <= limit[self.item])
+        low, high = (np.searchsorted(self.hashes, hashes[maybe], side=side) for side in ("left", "right"))
+        held = low < high
+        return maybe[held], low[held], high[held]
 
 
-def _seed_counts(docs: DataFrame, shared) -> DataFrame:
-    """(seed, n): how often each seed stands in the whole corpus."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seeds, found = shared.value, []
-        for batch in slices(batches):
-            hashes, _ = shingles(split_words(batch["text"], breaks=NOT_ALNUM), SEED)
-            found.append(np.unique(hashes[seeds.find(hashes)], return_counts=True))
-        if found:
-            seed, at = np.unique(np.concatenate([s for s, _ in found]), return_inverse=True)
-            n = np.bincount(at, weights=np.concatenate([c for _, c in found]), minlength=len(seed)) if len(seed) else []
-            yield pa.record_batch([pa.array(seed.astype(np.int64)), pa.array(np.asarray(n, dtype=np.int64))], names=["seed", "n"])
+def _seeds_kept(length: np.ndarray, min_score: float) -> np.ndarray:
+    """How many seeds of an item at least stand in every passage that scores ``min_score``.
 
-    return docs.select("text").mapInArrow(run, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
+    Words put in, left out or replaced part the matching words into runs, and each run has
+    one seed less than words. An edit costs the score as much as that, a replaced word half
+    as much; but replaced words are at most two thirds of the words the score can spare.
+    """
+    return np.maximum(1, np.ceil(length * (4 * min_score - 1) / 3 - 1 - 1e-9)).astype(np.int64)
 
 
 def _matches(batch: pa.RecordBatch, seeds: Seeds, min_score: float) -> Iterator[tuple[int, int, float, int, int]]:
     """(row, item, score, first word, last word + 1) of every passage found in a batch."""
     words = split_words(batch["text"], breaks=NOT_ALNUM)
     hashes, first = shingles(words, SEED)
-    hits = seeds.find(hashes)
-    rows = np.searchsorted(first, hits, side="right") - 1
-    for row in np.unique(rows):
-        own = hits[rows == row]
-        text = words.hashes[words.first[row]:words.first[row + 1]]
-        low, high = np.searchsorted(seeds.hashes, hashes[own]), np.searchsorted(seeds.hashes, hashes[own], side="right")
-        each = high - low
-        at = np.repeat(low - np.cumsum(each) + each, each) + np.arange(each.sum())
-        starts, items = np.repeat(own - first[row], each) - seeds.place[at], seeds.item[at]
-        for item in np.unique(items):
-            query, best = seeds.item_words(item), None
-            for a, b in regions(starts[items == item], len(query), len(query) // 4 + 2, len(text)):
-                found = align(query, text[a:b])
-                if best is None or found.score > best[0]:
-                    best = (found.score, a + found.start, a + found.end)
-            if best[0] >= min_score * len(query):
-                yield int(row), int(item), best[0] / len(query), best[1], best[2]
+    hits, low, high = seeds.find(hashes)
+    row_hits = np.searchsorted(hits, first)
+    total = np.append(0, np.cumsum(high - low))[row_hits]
+    row = 0
+    while row < batch.num_rows:
+        end = max(row + 1, int(np.searchsorted(total, total[row] + MAX_HITS, side="right")) - 1)
+        own = slice(row_hits[row], row_hits[end])
+        yield from _row_matches(words, first, hits[own], low[own], high[own], seeds, min_score)
+        row = end
+
+
+def _row_matches(words: Words, first: np.ndarray, hits: np.ndarray, low: np.ndarray, high: np.ndarray,
+                 seeds: Seeds, min_score: float) -> Iterator[tuple[int, int, float, int, int]]:
+    each = high - low
+    at = np.repeat(low - np.cumsum(each) + each, each) + np.arange(each.sum())
+    row = np.repeat(np.searchsorted(first, hits, side="right") - 1, each)
+    item, start = seeds.item[at], np.repeat(hits, each) - first[row] - seeds.place[at]
+    needed = _seeds_kept(seeds.length, min_score)
+    # More words than this put into a passage would cost it the score.
+    slack = np.ceil(seeds.length * (1 - min_score)).astype(np.int64)
+    pair = row * len(seeds.ids) + item
+    _, group, shared = np.unique(pair, return_inverse=True, return_counts=True)
+    enough = np.flatnonzero(shared[group] >= needed[item])
+    order = enough[np.lexsort((start[enough], pair[enough]))]
+    row, item, start, place, pair = row[order], item[order], start[order], seeds.place[at[order]], pair[order]
+    cuts = np.flatnonzero((np.diff(pair) != 0) | (np.diff(start) > slack[item[1:]])) + 1
+    bounds = np.concatenate([[0], cuts, [len(order)]])
+    best: dict[tuple[int, int], tuple[float, int, int]] = {}
+    for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+        if a == b or b - a < needed[item[a]] or len(np.unique(place[a:b])) < needed[item[a]]:
+            continue
+        r, i = int(row[a]), int(item[a])
+        text = words.hashes[words.first[r]:words.first[r + 1]]
+        begin = max(0, int(start[a]) - int(slack[i]))
+        found = align(seeds.item_words(i), text[begin:int(start[b - 1]) + int(seeds.length[i] + slack[i])])
+        if found.score >= min_score * seeds.length[i] and found.score > best.get((r, i), (0.0,))[0]:
+            best[r, i] = found.score, begin + found.start, begin + found.end
+    for (r, i), (score, a, b) in best.items():
+        yield r, i, score / int(seeds.length[i]), a, b
 
 
 def _item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
@@ -109,10 +123,7 @@ def _item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
 def _prepared(docs: DataFrame, benchmark: DataFrame) -> Iterator:
     context = docs.sparkSession.sparkContext
     for items in _item_blocks(benchmark):
-        seeds = Seeds(items)
-        counts = {row.seed: row.n for row in _seed_counts(docs, context.broadcast(seeds)).collect()}
-        seeds.keep_rare(counts)
-        yield context.broadcast(seeds)
+        yield context.broadcast(Seeds(items))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5) -> DataFrame:
@@ -120,8 +131,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_score: float =
 
     Returns doc_id, item_id, score (1 for a full copy, less for each edit), and the span of
     words it covers, for every document and item that score ``min_score`` or more. Case and
-    punctuation don't count. Null and empty texts hold nothing, and items of fewer than
-    three words are not looked for. Repeated rows are judged one by one.
+    punctuation don't count. Null and empty texts hold nothing, items of fewer than three
+    words are not looked for, and a passage must keep two successive words of its item.
+    Repeated rows are judged one by one.
     """
     schema = "doc_id long, item_id long, score double, first_word long, end_word long"
     result = docs.sparkSession.createDataFrame([], schema)
