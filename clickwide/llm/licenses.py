@@ -1,106 +1,165 @@
-"""Find licence notices in documents and report how much of each one they hold.
+"""Find licence texts and notices in documents and report how much of each one they hold.
 
-The winnowed word fingerprints of every notice form an inverted index. A text's word groups
-pick the notices worth aligning, and a banded alignment reports coverage and span.
+The templates are whole licence texts and their standard file headers, from the folder
+``license_texts``, and the short notices by which works name their licence. Word groups that
+a text shares with a template pick the passages to align, which gives coverage and span.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from clickwide.llm.alignment import align, regions
+from clickwide.llm.alignment import align
 from clickwide.llm.words import NOT_ALNUM, shingles, slices, split_words
 
-#: Words in a fingerprint. Of every two successive word groups of a notice one is kept, so
-#: that a copied run of one word more always holds a fingerprint.
+#: Words in a group.
 GROUP = 3
-
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "Apache-2.0-header": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file "
-                         "except in compliance with the License. You may obtain a copy of the License at",
-    "MIT": "Released under the MIT License",
-    "MIT-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-                "associated documentation files (the \"Software\"), to deal in the Software without restriction",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "GPL-header": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                  "General Public License as published by the Free Software Foundation",
-    "BSD-text": "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                "provided that the following conditions are met",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
-    "all-rights-reserved": "All rights reserved",
+#: Templates of so many words are looked for where a text shares ``DENSE`` groups with them
+#: within ``WINDOW`` words, shorter ones wherever it shares one.
+LONG, DENSE, WINDOW = 15, 4, 30
+#: Words around shared groups that are aligned too.
+MARGIN = 20
+
+#: What works call a licence when they name it.
+TITLES = {
+    "AGPL-3.0": ["GNU Affero General Public License, version 3"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache 2.0 License"],
+    "Artistic-2.0": ["Artistic License 2.0"],
+    "BSD": ["BSD License"],
+    "BSD-2-Clause": ["BSD 2-Clause License"],
+    "BSD-3-Clause": ["BSD 3-Clause License"],
+    "BSL-1.0": ["Boost Software License, Version 1.0"],
+    "CC0-1.0": ["Creative Commons Zero 1.0 Universal license", "CC0 1.0"],
+    "EPL-1.0": ["Eclipse Public License, version 1.0"],
+    "EPL-2.0": ["Eclipse Public License, version 2.0"],
+    "GFDL-1.3": ["GNU Free Documentation License, version 1.3"],
+    "GPL-2.0": ["GNU General Public License, version 2"],
+    "GPL-3.0": ["GNU General Public License, version 3"],
+    "ISC": ["ISC License"],
+    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1"],
+    "LGPL-3.0": ["GNU Lesser General Public License, version 3"],
+    "MIT": ["MIT License"],
+    "MPL-2.0": ["Mozilla Public License, version 2.0"],
+    "OFL-1.1": ["SIL Open Font License, Version 1.1"],
+    "Zlib": ["zlib License"],
+} | {
+    f"CC-{code}-{version}": [f"Creative Commons {title} {version} {scope} License", f"CC {code} {version}"]
+    for code, title in {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+                        "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+                        "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}.items()
+    for version, scope in (("3.0", "Unported"), ("4.0", "International"))
 }
+PHRASES = ("Licensed under", "Released under", "Distributed under", "This work is licensed under")
+
 
+def standard_templates() -> list[tuple[str, str]]:
+    """(name, wording) of all licence texts, headers and short notices."""
+    files = sorted((Path(__file__).parent / "license_texts").glob("*.txt"))
+    notices = []
+    for name, titles in TITLES.items():
+        for title in titles:
+            article = "" if title.startswith("CC") else "a " if title.startswith("Creative") else "the "
+            notices += [(name, f"{phrase} {article}{title}") for phrase in PHRASES]
+    return [(path.stem, path.read_text(encoding="utf-8")) for path in files] + notices + [("all-rights-reserved", "All rights reserved")]
 
-def winnow(hashes: np.ndarray) -> np.ndarray:
-    """Places of the smaller of every two successive hashes, or of a single one."""
-    smaller = hashes[:-1] < hashes[1:]
-    return np.flatnonzero(np.append(smaller, len(hashes) == 1) | np.append(False, ~smaller))
 
+class TemplateIndex:
+    """The word groups of all templates, findable in texts."""
 
-class NoticeIndex:
-    def __init__(self, notices: Mapping[str, str]):
-        self.names = list(notices)
-        self.words = split_words(pa.array(notices.values(), pa.string()), breaks=NOT_ALNUM)
+    def __init__(self, templates: Iterable[tuple[str, str]]):
+        self.names, wordings = zip(*templates)
+        self.words = split_words(pa.array(wordings, pa.string()), breaks=NOT_ALNUM)
+        self.length = np.diff(self.words.first)
         hashes, first = shingles(self.words, GROUP)
-        self.postings: dict[int, list[tuple[int, int]]] = {}
-        self.marks = np.zeros(1 << 16, dtype=bool)
-        for notice, (a, b) in enumerate(zip(first[:-1], first[1:])):
-            for place in winnow(hashes[a:b]).tolist():
-                self.postings.setdefault(int(hashes[a + place]), []).append((notice, place))
-                self.marks[hashes[a + place] & np.uint64(0xFFFF)] = True
-
-    def scan(self, texts: pa.Array, min_coverage: float) -> Iterator[tuple[int, str, float, int, int]]:
-        """(row, notice, coverage, first byte, last byte + 1) of every notice held; where
-        several overlap, of the one with most words."""
+        template = np.repeat(np.arange(len(self.names)), np.diff(first))
+        order = np.argsort(hashes, kind="stable")
+        self.hashes, self.template = hashes[order], template[order]
+        self.place = (np.arange(len(hashes)) - first[:-1][template])[order]
+        self.marks = np.zeros(1 << 20, dtype=bool)
+        self.marks[hashes & np.uint64((1 << 20) - 1)] = True
+
+    def _shared_groups(self, hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """(row, template, places in the text, places in the template) where they may hold a passage."""
+        hits = np.flatnonzero(self.marks[hashes & np.uint64((1 << 20) - 1)])
+        low, high = (np.searchsorted(self.hashes, hashes[hits], side=side) for side in ("left", "right"))
+        each = high - low
+        at = np.repeat(low - np.cumsum(each) + each, each) + np.arange(each.sum())
+        place, template = np.repeat(hits, each), self.template[at]
+        row = np.searchsorted(first, place, side="right") - 1
+        pair = row * len(self.names) + template
+        order = np.lexsort((place, pair))
+        pair, place, row, template, at = pair[order], place[order], row[order], template[order], at[order]
+        # Each place once, however often the template repeats its words.
+        new = np.append(True, (np.diff(pair) != 0) | (np.diff(place) != 0))[:len(pair)]
+        own, where = pair[new], place[new]
+        good = self.length[template[new]] < LONG
+        together = np.flatnonzero((own[DENSE - 1:] == own[:1 - DENSE]) & (where[DENSE - 1:] - where[:1 - DENSE] <= WINDOW))
+        for k in range(DENSE):
+            good[together + k] = True
+        kept = np.flatnonzero(good[np.cumsum(new) - 1])
+        for own in np.split(kept, np.flatnonzero(np.diff(pair[kept])) + 1):
+            if len(own):
+                yield int(row[own[0]]), int(template[own[0]]), place[own] - first[row[own[0]]], self.place[at[own]]
+
+    def _passages(self, template: int, text: np.ndarray, place: np.ndarray, own: np.ndarray,
+                  min_coverage: float, min_words: int) -> Iterator[tuple[int, int, int]]:
+        """(matching words, first word, last word + 1) of a template's passages in a text."""
+        query, length = self.words.hashes[self.words.first[template]:self.words.first[template + 1]], int(self.length[template])
+        order = np.argsort(place - own, kind="stable")
+        cuts = np.flatnonzero(np.diff((place - own)[order]) > length // 8 + 1) + 1
+        todo = [(place[part], own[part], 0, len(text)) for part in np.split(order, cuts)]
+        while todo:
+            there, here, low, high = todo.pop()
+            if not len(there):
+                continue
+            low_end, high_end = max(low, int(there.min()) - MARGIN), min(high, int(there.max()) + GROUP + MARGIN)
+            found = align(query[max(0, int(here.min()) - MARGIN):int(here.max()) + GROUP + MARGIN], text[low_end:high_end])
+            if found.matches >= min_coverage * length or found.score >= min_words:
+                a, b = low_end + found.start, low_end + found.end
+                yield found.matches, a, b
+                before, after = there + GROUP <= a, there >= b
+                todo += [(there[before], here[before], low, a), (there[after], here[after], b, high)]
+
+    def scan(self, texts: pa.Array, min_coverage: float, min_words: int) -> Iterator[tuple[int, str, float, int, int]]:
+        """(row, template, coverage, first byte, last byte + 1) of every passage held; where
+        several overlap, of the one with most words, or the template that it covers best."""
         words = split_words(texts, breaks=NOT_ALNUM)
-        hashes, first = shingles(words, GROUP)
-        expected: dict[tuple[int, int], list[int]] = {}
-        for k in np.flatnonzero(self.marks[hashes & np.uint64(0xFFFF)]).tolist():
-            for notice, place in self.postings.get(int(hashes[k]), ()):
-                row = int(np.searchsorted(first, k, side="right")) - 1
-                expected.setdefault((row, notice), []).append(k - int(first[row]) - place)
         spans: dict[int, list[tuple]] = {}
-        for (row, notice), starts in sorted(expected.items()):
-            a, b = self.words.first[notice], self.words.first[notice + 1]
-            query, begin = self.words.hashes[a:b], int(words.first[row])
-            text = words.hashes[begin:words.first[row + 1]]
-            band = len(query) // 8 + 1
-            for low, high in regions(np.array(starts), len(query), band, len(text)):
-                found = align(query, text[low:high], band=max(band, high - low - len(query)))
-                if found.matches >= min_coverage * len(query):
-                    spans.setdefault(row, []).append((-found.matches, notice, found.matches / len(query),
-                                                      low + found.start, low + found.end))
+        for row, template, place, own in self._shared_groups(*shingles(words, GROUP)):
+            text = words.hashes[words.first[row]:words.first[row + 1]]
+            for matches, a, b in self._passages(template, text, place, own, min_coverage, min_words):
+                spans.setdefault(row, []).append((-matches, -matches / int(self.length[template]), template, a, b))
         for row, found in spans.items():
             kept: list[tuple[int, int]] = []
-            for _, notice, coverage, a, b in sorted(found):
+            for _, coverage, template, a, b in sorted(found):
                 if all(b <= low or high <= a for low, high in kept):
                     kept.append((a, b))
-                    yield (row, self.names[notice], coverage,
+                    yield (row, self.names[template], -coverage,
                            int(words.start[words.first[row] + a] - words.offsets[row]),
                            int(words.end[words.first[row] + b - 1] - words.offsets[row]))
 
 
-def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, min_coverage: float = 0.8) -> DataFrame:
-    """Licence notices in whole texts, by name and wording in ``notices``.
+def scan_licenses(docs: DataFrame, templates: Iterable[tuple[str, str]] | None = None, min_coverage: float = 0.8,
+                  min_words: int = 12) -> DataFrame:
+    """Licence texts and notices in whole texts, by (name, wording) in ``templates``.
 
-    Returns doc_id, license, coverage (share of the notice's words found in order), and the
-    span of bytes in the UTF-8 text, one row for each place that covers ``min_coverage`` or
-    more. Case and punctuation don't count. Null and empty texts hold none; repeated rows
-    are scanned one by one.
+    Returns doc_id, license, coverage (share of the whole template's words found in order),
+    and the span of bytes in the UTF-8 text, one row for each place that covers
+    ``min_coverage`` of a template or holds a passage of ``min_words`` words of it, less
+    for each edit. Case and punctuation don't count. Null and empty texts hold none;
+    repeated rows are scanned one by one.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(dict(notices))
+    shared = docs.sparkSession.sparkContext.broadcast(list(templates or standard_templates()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = NoticeIndex(shared.value)
+        index = TemplateIndex(shared.value)
         for batch in slices(batches):
-            found = list(index.scan(batch["text"], min_coverage))
+            found = list(index.scan(batch["text"], min_coverage, min_words))
             ids = batch["doc_id"].to_pylist()
             yield pa.RecordBatch.from_pylist(
                 [{"doc_id": ids[row], "license": name, "coverage": share, "start_byte": a, "end_byte": b}
