@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Shorter lines are never removed: headings, dates and the like repeat rightly.
+#: Shorter lines repeat only if they are equal, and may be headings.
 MIN_CHARS = 20
 #: Edits up to which two lines count as one, if they are long enough.
 MAX_EDITS = 2
-#: Shortest line that is compared by edits; a change of a shorter one may well be its point.
+#: Shortest line that may have so many; from ``MIN_CHARS`` characters on, shorter ones may have one.
 MIN_EDIT_CHARS = 60
 #: Letters whose counts are compared before two lines are. One edit changes two at most.
 LETTERS = "etaoinrhsldcumgb"
@@ -23,11 +23,11 @@ ALL_LETTERS = "abcdefghijklmnopqrstuvwxyz"
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, line_no, line, key, key2) of every line of ``MIN_CHARS`` characters or more,
-    without the white space around it."""
+    """(doc_id, line_no, line, key, key2) of every line that is not blank, without the
+    white space around it."""
     lines = docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
     return (lines.select("doc_id", "line_no", F.btrim("raw", F.lit(" \t\r")).alias("line"))
-            .where(F.length("line") >= MIN_CHARS)
+            .where(F.length("line") > 0)
             .withColumn("key", F.xxhash64("line")).withColumn("key2", F.xxhash64(F.lit(1), "line")))
 
 
@@ -124,32 +124,43 @@ def banded_distance(left: Column, right: Column, edits: int) -> Column:
         F.get(F.transform(F.array(chars), compare), F.lit(0))))
 
 
-def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
-    """Lines of whole texts that repeat an earlier one: (doc_id, line_no).
-
-    Lines come in order of doc_id, then place. A line goes if an earlier line is equal but
-    for white space around it, or, from ``MIN_EDIT_CHARS`` characters on, differs by at most
-    ``edits`` characters put in, left out or replaced. Lines under ``MIN_CHARS`` characters
-    stay, null and empty texts have none, and rows that share a doc_id count as one.
-    """
-    lines = document_lines(docs)
+def _edited_lines(different: DataFrame, edits: int) -> DataFrame:
+    """(key, key2) of lines that differ from an earlier one by at most ``edits`` characters."""
     keys = ["key", "key2"]
-    different = lines.groupBy(*keys).agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.first("line").alias("line"))
-    # Asking for ``first`` keeps it in every use of this table, so that they share one shuffle.
-    long = different.where((F.length("line") >= MIN_EDIT_CHARS) & F.col("first").isNotNull()).select(*keys, "first", "line")
     # One key is enough to find pairs: a line that shares it by chance is told apart by its text.
-    marked = long.select("key", letter_counts(F.col("line")).alias("letters"), "line")
+    marked = different.select("key", letter_counts(F.col("line")).alias("letters"), "line")
     x, y = substring_rows(marked, edits).alias("x"), segment_rows(marked, edits).alias("y")
     pairs = x.join(y, (F.col("x.part") == F.col("y.part")) & (F.col("x.key") != F.col("y.key"))
                    & (_letters_differ(F.col("x.letters"), F.col("y.letters")) <= 2 * edits)).select(
         *(F.col(f"{side}.key").alias(f"{side}_key") for side in "xy")).distinct()
-    texts = [long.select(*(F.col(key).alias(f"{side}_{key}") for key in keys), F.col("first").alias(f"{side}_first"),
-                         F.col("line").alias(f"{side}_line")) for side in "xy"]
+    texts = [different.select(*(F.col(key).alias(f"{side}_{key}") for key in keys), F.col("first").alias(f"{side}_first"),
+                              F.col("line").alias(f"{side}_line")) for side in "xy"]
     apart = sum((F.abs(_count(F.col("x_line"), c) - _count(F.col("y_line"), c)) for c in ALL_LETTERS), F.lit(0))
     near = (pairs.join(texts[0], "x_key").join(texts[1], "y_key")
             .where(F.when(apart <= 2 * edits, banded_distance(F.col("x_line"), F.col("y_line"), edits)).isNotNull()))
     x_later = F.col("x_first") > F.col("y_first")
-    edited = near.select(*(F.when(x_later, F.col(f"x_{key}")).otherwise(F.col(f"y_{key}")).alias(key) for key in keys)).distinct()
+    return near.select(*(F.when(x_later, F.col(f"x_{key}")).otherwise(F.col(f"y_{key}")).alias(key) for key in keys))
+
+
+def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
+    """Lines of whole texts that repeat an earlier one: (doc_id, line_no).
+
+    Lines come in order of doc_id, then place. A line repeats an earlier one if they are
+    equal but for white space around them, or differ by a few characters put in, left out
+    or replaced: at most ``edits`` if both have ``MIN_EDIT_CHARS`` characters or more, and
+    one if both have ``MIN_CHARS``. Blank lines don't count, null and empty texts have no
+    lines, and rows that share a doc_id count as one.
+    """
+    lines = document_lines(docs)
+    keys = ["key", "key2"]
+    different = lines.groupBy(*keys).agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.first("line").alias("line"))
+    # Asking for ``first`` keeps it in every use of this table, so that they share one shuffle.
+    different = different.where(F.col("first").isNotNull()).select(*keys, "first", "line")
+    length = F.length("line")
+    edited = (_edited_lines(different.where(length >= MIN_EDIT_CHARS), edits)
+              # A line one character longer than the shorter ones may still be a copy of one.
+              .union(_edited_lines(different.where(length.between(MIN_CHARS, MIN_EDIT_CHARS)), min(edits, 1)))
+              .distinct())
     firsts = (lines.groupBy(*keys).agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("n"))
               .join(edited.withColumn("edited", F.lit(True)), keys, "left").where("n > 1 OR edited"))
     return (lines.select("doc_id", "line_no", *keys).join(firsts, keys)
@@ -160,12 +171,22 @@ def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     """``docs`` with all columns, their texts without the lines of ``repeated_lines``.
 
+    A line of under ``MIN_CHARS`` characters may be a heading: it stays if the next line
+    that is not blank is no repeated one.
     A document that had text and has nothing but white space left goes. Texts without
     repeated lines, null and empty ones stay as they are.
     """
-    gone = repeated_lines(docs, edits).groupBy("doc_id").agg(F.collect_list("line_no").alias("gone"))
+    gone = repeated_lines(docs, edits).groupBy("doc_id").agg(F.sort_array(F.collect_list("line_no")).alias("gone"))
     lines = F.split("docs.text", "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("repeats.gone"))
+    repeated = F.col("repeats.gone")
+
+    def goes(line, k):
+        """Whether a line is too long for a heading, or only blank ones part it from the next repeated one or the end."""
+        until = F.coalesce(F.get(repeated, k + 1), F.size(lines))
+        between = F.array_join(F.slice(lines, line + 2, until - line - 1), "")
+        return (F.length(F.btrim(F.get(lines, line), F.lit(" \t\r"))) >= MIN_CHARS) | (F.btrim(between, F.lit(" \t\r")) == "")
+
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.filter(repeated, goes))
     rest = F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
     text = F.when(F.col("repeats.gone").isNull(), F.col("docs.text")).otherwise(rest)
     joined = docs.alias("docs").join(gone.alias("repeats"), F.col("docs.doc_id") == F.col("repeats.doc_id"), "left")
