@@ -35,6 +35,12 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), path
 
 
+def address(url: Column) -> Column:
+    """The whole URL from its host on, which is in lower case; empty without ``://``."""
+    rest = F.when(F.contains(url, F.lit("://")), F.substr(url, F.position(F.lit("://"), url) + 3))
+    return F.concat(host_and_path(url)[0], F.regexp_extract(F.coalesce(rest, F.lit("")), r"(?s)^[^/?#]*(.*)", 1))
+
+
 def matching_rule(host: Column, path: Column, rules: Mapping[str, str]) -> Column:
     """The longest rule that fits: its host is the URL's or a parent domain, and the URL's
     path starts with the rule's. Null if none does."""
@@ -142,14 +148,13 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str] = RULES, false_blocks:
 
     Returns page_id, host, path, rule (the longest that fits, or null), verdict ('allow' or
     'block') and spelling. Where no rule fits, the models trained on the URLs that rules
-    decide give the verdict: the cutoff blocks ``false_blocks`` of the allowed URLs in a
+    decide give the verdict, from host to query and fragment: the cutoff blocks ``false_blocks`` of the allowed URLs in a
     fifth of them kept back. A null URL has an empty host and path. If rules allow no URL or
     block none there is nothing to compare, and URLs without a rule are allowed.
     """
     host, path = host_and_path(F.col("url"))
-    found = (pages.select("page_id", host.alias("host"), path.alias("path"))
-             .withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
-             .withColumn("address", F.concat("host", "path")))
+    found = (pages.select("page_id", host.alias("host"), path.alias("path"), address(F.col("url")).alias("address"))
+             .withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules)))
     decisions = F.create_map(*(F.lit(x) for pair in rules.items() for x in pair))
     decided = found.where(F.col("rule").isNotNull()).withColumn("accepted", decisions[F.col("rule")] == "allow")
     kept_back = F.pmod(F.xxhash64("address"), F.lit(5)) == 0
