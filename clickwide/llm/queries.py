@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwide.llm import (byte_pairs, contamination, jaccard_join, licenses, line_dedup, quality, quality_rules,
-                           token_counts, toxicity, urls)
+                           source_divergence, token_alignment, token_counts, toxicity, urls)
 from clickwide.llm.labelled import fold
 from clickwide.llm.vocabulary import vocabulary_path
 from clickwide.sources.tables import table_path
@@ -71,3 +71,15 @@ def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of a document that an earlier line repeats, exactly or up to two edits."""
     return line_dedup.repeated_lines(_table(spark, data_dir, "documents"))
+
+
+def document_source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unlike each other the sources of every language are, and by which terms."""
+    return source_divergence.audit_sources(_table(spark, data_dir, "documents"))
+
+
+def document_token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, with its groups as a digest."""
+    found = token_alignment.align_tokenizers(_table(spark, data_dir, "documents"), vocabulary_path("byte_bpe_50k.json"),
+                                             vocabulary_path("piece_bpe_32k.model"), digest=True)
+    return found.withColumnRenamed("groups", "groups_sha256")
