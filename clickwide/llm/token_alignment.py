@@ -28,9 +28,9 @@ from clickwide.llm.words import slices
 from clickwide.session import run_folder
 
 #: Bytes of text whose tokens are aligned at once, unless a single text is longer.
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 4 << 20
 #: Links that a task counts before it hands the counts over.
-COUNTED_LINKS = 8 << 20
+COUNTED_LINKS = 4 << 20
 _SEPARATORS = (",", "|", ";")
 _SPACE_IN_SPACE = re.compile(r" (?:\s|\Z)").search
 
