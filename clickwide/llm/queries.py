@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwide.llm import (byte_pairs, contamination, jaccard_join, licenses, line_dedup, quality, quality_rules,
-                           source_divergence, token_alignment, token_counts, toxicity, urls)
+                           repeated_passages, source_divergence, token_alignment, token_counts, toxicity, urls)
 from clickwide.llm.labelled import fold
 from clickwide.llm.vocabulary import vocabulary_path
 from clickwide.sources.tables import table_path
@@ -78,6 +78,11 @@ def document_source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     return source_divergence.audit_sources(_table(spark, data_dir, "documents"))
 
 
+def document_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes or more that occur elsewhere."""
+    return repeated_passages.cut_repeated_passages(_table(spark, data_dir, "documents"), digest=True).withColumnRenamed("kept", "kept_sha256")
+
+
 def document_token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of two tokenizers line up in every document, with its groups as a digest."""
     found = token_alignment.align_tokenizers(_table(spark, data_dir, "documents"), vocabulary_path("byte_bpe_50k.json"),
