@@ -1,25 +1,28 @@
 """Remove lines that an earlier line of the corpus repeats, exactly or up to a few edits.
 
-Equal lines meet by hash. For lines with at most k edits between them, one of k + 1
-segments of the one stands unchanged in the other, near its old place: segments are joined
-with the substrings of lines of similar length that could be their copies, and the pairs
-found are verified by their edit distance. Everything runs as Spark SQL expressions.
+Equal lines meet by hash. Longer ones are then compared word by word, shorter ones by
+characters, and may differ by more edits the longer they are. With at most k edits between two
+lines, one of k + 1 segments of the shorter one stands unchanged in the other, near its old
+place: segments are joined with the parts of lines of similar length that could be their
+copies, and the pairs found are verified by their edit distance. Everything runs as Spark SQL
+expressions.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickwide.session import run_folder
+
 #: Shorter lines repeat only if they are equal, and may be headings.
 MIN_CHARS = 20
-#: Edits up to which two lines count as one, if they are long enough.
-MAX_EDITS = 2
-#: Shortest line that may have so many; from ``MIN_CHARS`` characters on, shorter ones may have one.
-MIN_EDIT_CHARS = 60
-#: Letters whose counts are compared before two lines are. One edit changes two at most.
-LETTERS = "etaoinrhsldcumgb"
-ALL_LETTERS = "abcdefghijklmnopqrstuvwxyz"
+#: Lines of so many words or more are compared by words, shorter ones by characters.
+MIN_WORDS = 12
+#: Word edits allowed, and the shortest line in words that may have them.
+WORD_EDITS = {1: MIN_WORDS, 2: 80, 3: 240}
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
@@ -31,64 +34,52 @@ def document_lines(docs: DataFrame) -> DataFrame:
             .withColumn("key", F.xxhash64("line")).withColumn("key2", F.xxhash64(F.lit(1), "line")))
 
 
-def _segments(length: Column, edits: int) -> list[tuple[Column, Column]]:
-    """(start, size) of the segments of a line, the longer ones last."""
-    size, more = F.floor(length / (edits + 1)).cast("int"), length % (edits + 1)
-    return [(1 + k * size + F.greatest(F.lit(0), more - (edits + 1 - k)), size + F.when(k >= edits + 1 - more, 1).otherwise(0))
-            for k in range(edits + 1)]
-
-
-def _part(line: Column, length: Column, k: int, start: Column, size: Column) -> Column:
-    return F.xxhash64(length * 8 + k, F.substring(line, start, size))
-
+def symbols(line: Column) -> Column:
+    """What a line is compared by: 15-bit hashes of its words, or of its characters if it has
+    few; null for the shortest lines."""
+    def coded(parts: Column) -> Column:
+        return F.transform(parts, lambda part: F.xxhash64(part).bitwiseAND(F.lit(0x7FFF)).cast("short"))
 
-def segment_rows(lines: DataFrame, edits: int) -> DataFrame:
-    """(part) for each segment of a line, with the line's other columns."""
-    length = F.length("line")
-    parts = [_part(F.col("line"), length, k, start, size) for k, (start, size) in enumerate(_segments(length, edits))]
-    return lines.select(*(c for c in lines.columns if c != "line"), F.explode(F.array(*parts)).alias("part"))
+    words = F.split(line, " ")
+    return F.when(F.size(words) >= MIN_WORDS, coded(words)).when(F.length(line) >= MIN_CHARS, coded(F.split(line, "")))
 
 
-def substring_rows(lines: DataFrame, edits: int) -> DataFrame:
-    """(part) for each substring that can be a segment of a line as long or up to ``edits``
-    characters shorter: for a segment with k others before it, edits before and after it
-    move it by no more than k and the rest allow."""
-    parts = []
-    for shorter in range(edits + 1):
-        length = F.length("line") - shorter
-        for k, (start, size) in enumerate(_segments(length, edits)):
-            for move in range(max(-k, shorter - (edits - k)), min(k, shorter + (edits - k)) + 1):
-                parts.append(_part(F.col("line"), length, k, start + move, size))
-    return lines.select(*(c for c in lines.columns if c != "line"), F.explode(F.array_distinct(F.array(*parts))).alias("part"))
+def edits_allowed(size: Column, by_word: Column) -> Column:
+    """Edits that a line of ``size`` symbols may have; null if only equal lines repeat it."""
+    of_words = F.when(size < MIN_WORDS, None)
+    for (edits, _), (_, longer) in zip(WORD_EDITS.items(), list(WORD_EDITS.items())[1:]):
+        of_words = of_words.when(size < longer, edits)
+    return F.when(by_word, of_words.otherwise(max(WORD_EDITS))).when(size >= MIN_CHARS, 1)
 
 
-def _count(line: Column, letter: str) -> Column:
-    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter), F.lit("")))
-
-
-def letter_counts(line: Column) -> Column:
-    """How often each of ``LETTERS`` is in a line, modulo 16, packed into one number."""
-    total = F.lit(0).cast("long")
-    for k, letter in enumerate(LETTERS):
-        total = total.bitwiseOR(F.shiftleft(_count(line, letter).cast("long").bitwiseAND(F.lit(15)), 4 * k))
-    return total
+def _segments(length: Column, edits: int) -> list[tuple[Column, Column]]:
+    """(start, size) of the segments of a line, the longer ones last."""
+    size, more = F.floor(length / (edits + 1)).cast("int"), length % (edits + 1)
+    return [(1 + k * size + F.greatest(F.lit(0), more - (edits + 1 - k)), size + F.when(k >= edits + 1 - more, 1).otherwise(0))
+            for k in range(edits + 1)]
 
 
-def _letters_differ(x: Column, y: Column) -> Column:
-    """A lower bound of how far two packed letter counts are apart."""
-    total = F.lit(0)
-    for k in range(len(LETTERS)):
-        gap = F.abs(F.shiftright(x, 4 * k).bitwiseAND(F.lit(15)) - F.shiftright(y, 4 * k).bitwiseAND(F.lit(15)))
-        total = total + F.least(gap, 16 - gap)
-    return total
+def shared_parts(line: Column, by_word: Column) -> Column:
+    """Hashes of the parts by which a line meets its copies: its own segments, and all parts
+    that can be a segment of a line as long or up to the allowed edits shorter. For a segment
+    with k others before it, edits before and after it move it by no more than k and the rest allow."""
+    groups = []
+    for edits in WORD_EDITS:
+        for shorter in range(edits + 1):
+            length = F.size(line) - shorter
+            parts = [F.xxhash64(by_word, length, F.lit(k), F.slice(line, start + move, size))
+                     for k, (start, size) in enumerate(_segments(length, edits))
+                     for move in range(max(-k, shorter - (edits - k)), min(k, shorter + (edits - k)) + 1)]
+            groups.append(F.when(edits_allowed(length, by_word) == edits, F.array(*parts)))
+    return F.array_distinct(F.flatten(F.array_compact(F.array(*groups))))
 
 
-def banded_distance(left: Column, right: Column, edits: int) -> Column:
-    """The edit distance of two lines, or null if it is over ``edits``.
+def symbol_distance(left: Column, right: Column, edits: int) -> Column:
+    """The edit distance of two arrays, or null if it is over ``edits``.
 
     One number for each count of edits has a bit for every diagonal of the band around the
     main one: whether the beginnings of the lines that end there are that close. A
-    character of ``right`` moves all diagonals on at once.
+    symbol of ``right`` moves all diagonals on at once.
     """
     every = (1 << (2 * edits + 1)) - 1
     start = F.struct(*(F.lit(((1 << (k + 1)) - 1) << edits & every).alias(f"r{k}") for k in range(edits + 1)))
@@ -110,65 +101,88 @@ def banded_distance(left: Column, right: Column, edits: int) -> Column:
             below = row
         return F.struct(*rows)
 
-    last = F.call_function("shiftleft", F.lit(1), (F.length(left) - F.length(right) + edits).cast("int"))
+    last = F.call_function("shiftleft", F.lit(1), (F.size(left) - F.size(right) + edits).cast("int"))
 
     def distance(state):
         return F.coalesce(*(F.when(state[f"r{k}"].bitwiseAND(last) != 0, k) for k in range(edits + 1)))
 
-    def compare(chars):  # a variable of its own, so that the lines are split once
-        return F.aggregate(F.transform(F.sequence(F.lit(1), F.size(chars["y"])), lambda j: equal(chars["x"], chars["y"], j)),
+    def compare(both):  # a variable of its own, so that the lines are worked out once
+        return F.aggregate(F.transform(F.sequence(F.lit(1), F.size(both["y"])), lambda j: equal(both["x"], both["y"], j)),
                            start, advance, distance)
 
-    chars = F.struct(F.split(left, "").alias("x"), F.split(right, "").alias("y"))
-    return F.when(F.abs(F.length(left) - F.length(right)) <= edits, F.when(F.length(right) == 0, F.length(left)).otherwise(
-        F.get(F.transform(F.array(chars), compare), F.lit(0))))
+    both = F.struct(left.alias("x"), right.alias("y"))
+    return F.when(F.abs(F.size(left) - F.size(right)) <= edits, F.when(F.size(right) == 0, F.size(left)).otherwise(
+        F.get(F.transform(F.array(both), compare), F.lit(0))))
 
 
-def _edited_lines(different: DataFrame, edits: int) -> DataFrame:
-    """(key, key2) of lines that differ from an earlier one by at most ``edits`` characters."""
-    keys = ["key", "key2"]
-    # One key is enough to find pairs: a line that shares it by chance is told apart by its text.
-    marked = different.select("key", letter_counts(F.col("line")).alias("letters"), "line")
-    x, y = substring_rows(marked, edits).alias("x"), segment_rows(marked, edits).alias("y")
-    pairs = x.join(y, (F.col("x.part") == F.col("y.part")) & (F.col("x.key") != F.col("y.key"))
-                   & (_letters_differ(F.col("x.letters"), F.col("y.letters")) <= 2 * edits)).select(
-        *(F.col(f"{side}.key").alias(f"{side}_key") for side in "xy")).distinct()
-    texts = [different.select(*(F.col(key).alias(f"{side}_{key}") for key in keys), F.col("first").alias(f"{side}_first"),
-                              F.col("line").alias(f"{side}_line")) for side in "xy"]
-    apart = sum((F.abs(_count(F.col("x_line"), c) - _count(F.col("y_line"), c)) for c in ALL_LETTERS), F.lit(0))
-    near = (pairs.join(texts[0], "x_key").join(texts[1], "y_key")
-            .where(F.when(apart <= 2 * edits, banded_distance(F.col("x_line"), F.col("y_line"), edits)).isNotNull()))
-    x_later = F.col("x_first") > F.col("y_first")
-    return near.select(*(F.when(x_later, F.col(f"x_{key}")).otherwise(F.col(f"y_{key}")).alias(key) for key in keys))
-
-
-def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
+def banded_distance(left: Column, right: Column, edits: int) -> Column:
+    """The edit distance of two strings, or null if it is over ``edits``."""
+    return symbol_distance(*(F.when(F.length(line) == 0, F.array().cast("array<string>")).otherwise(F.split(line, ""))
+                             for line in (left, right)), edits)
+
+
+def _near(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """(key) of the later line of each pair (x, y) that differs by no more edits than allowed."""
+    columns = ("key", "first", "by_word", "symbols")
+    sides = [lines.select(*(F.col(name).alias(f"{side}_{name}") for name in columns)) for side in "xy"]
+    both = pairs.join(sides[0], F.col("x") == F.col("x_key")).join(sides[1], F.col("y") == F.col("y_key"))
+    x, y = F.col("x_symbols"), F.col("y_symbols")
+    allowed = edits_allowed(F.least(F.size(x), F.size(y)), F.col("x_by_word"))
+    distance = F.coalesce(*(F.when(allowed == edits, symbol_distance(x, y, edits)) for edits in WORD_EDITS))
+    return (both.where("x_by_word = y_by_word").where(distance.isNotNull())
+            .select(F.when(F.col("x_first") > F.col("y_first"), F.col("x")).otherwise(F.col("y")).alias("key")).distinct())
+
+
+def _edited_lines(different: DataFrame, folder: str) -> DataFrame:
+    """(key) of lines that differ from an earlier one by a few edits."""
+    spark = different.sparkSession
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(os.path.join(folder, name))
+        return spark.read.parquet(os.path.join(folder, name))
+
+    parts = different.where("symbols IS NOT NULL").select("key", F.explode(shared_parts(F.col("symbols"), F.col("by_word"))).alias("part"))
+    common = parts.groupBy("part").agg(F.count("*").alias("lines")).where("lines > 1").select("part")
+    met = stored(parts.join(common, "part"), "met")
+    lines = stored(different.join(met.select("key").distinct(), "key"), "lines")
+    met = stored(met.join(lines.select("key", "first", "copies"), "key"), "met_lines")
+    # First every line is compared with the one of most copies under each part, which most edited lines come from.
+    usual = met.groupBy("part").agg(F.max(F.struct("copies", "key")).alias("usual"))
+    near_usual = stored(_near(met.join(usual, "part").select(F.col("key").alias("x"), F.col("usual.key").alias("y"))
+                              .where("x <> y").distinct(), lines), "near_usual")
+    # Only lines that this leaves open are compared with all earlier ones.
+    x = met.join(near_usual, "key", "left_anti").alias("x")
+    pairs = x.join(met.alias("y"), (F.col("x.part") == F.col("y.part")) & (F.col("y.first") < F.col("x.first"))).select(
+        F.col("x.key").alias("x"), F.col("y.key").alias("y")).distinct()
+    return near_usual.union(_near(pairs, lines)).distinct()
+
+
+def repeated_lines(docs: DataFrame) -> DataFrame:
     """Lines of whole texts that repeat an earlier one: (doc_id, line_no).
 
     Lines come in order of doc_id, then place. A line repeats an earlier one if they are
-    equal but for white space around them, or differ by a few characters put in, left out
-    or replaced: at most ``edits`` if both have ``MIN_EDIT_CHARS`` characters or more, and
-    one if both have ``MIN_CHARS``. Blank lines don't count, null and empty texts have no
+    equal but for white space around them, or differ by a few edits: words put in, left out
+    or replaced, as many as ``WORD_EDITS`` allows for the shorter line, if both have
+    ``MIN_WORDS`` words, or one character if both have fewer and ``MIN_CHARS`` characters.
+    Words are compared by a 15-bit hash. Blank lines don't count, null and empty texts have no
     lines, and rows that share a doc_id count as one.
     """
+    folder = run_folder(docs.sparkSession, "line_dedup")
     lines = document_lines(docs)
     keys = ["key", "key2"]
-    different = lines.groupBy(*keys).agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.first("line").alias("line"))
-    # Asking for ``first`` keeps it in every use of this table, so that they share one shuffle.
-    different = different.where(F.col("first").isNotNull()).select(*keys, "first", "line")
-    length = F.length("line")
-    edited = (_edited_lines(different.where(length >= MIN_EDIT_CHARS), edits)
-              # A line one character longer than the shorter ones may still be a copy of one.
-              .union(_edited_lines(different.where(length.between(MIN_CHARS, MIN_EDIT_CHARS)), min(edits, 1)))
-              .distinct())
-    firsts = (lines.groupBy(*keys).agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("n"))
-              .join(edited.withColumn("edited", F.lit(True)), keys, "left").where("n > 1 OR edited"))
-    return (lines.select("doc_id", "line_no", *keys).join(firsts, keys)
+    coded = lines.select(*keys, "doc_id", "line_no", symbols(F.col("line")).alias("symbols"),
+                         (F.size(F.split("line", " ")) >= MIN_WORDS).alias("by_word"))
+    coded.groupBy(*keys).agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("copies"), F.first("by_word").alias("by_word"),
+                             F.first("symbols").alias("symbols")).write.parquet(os.path.join(folder, "different"))
+    different = docs.sparkSession.read.parquet(os.path.join(folder, "different"))
+    edited = _edited_lines(different, folder).withColumn("edited", F.lit(True))
+    repeats = different.select(*keys, "first", "copies").join(edited, "key", "left").where("copies > 1 OR edited").drop("copies")
+    return (lines.select("doc_id", "line_no", *keys).join(repeats, keys)
             .where(F.col("edited").isNotNull() | (F.struct("doc_id", "line_no") != F.col("first")))
             .select("doc_id", "line_no").distinct())
 
 
-def drop_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with all columns, their texts without the lines of ``repeated_lines``.
 
     A line of under ``MIN_CHARS`` characters may be a heading: it stays if the next line
@@ -176,7 +190,7 @@ def drop_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     A document that had text and has nothing but white space left goes. Texts without
     repeated lines, null and empty ones stay as they are.
     """
-    gone = repeated_lines(docs, edits).groupBy("doc_id").agg(F.sort_array(F.collect_list("line_no")).alias("gone"))
+    gone = repeated_lines(docs).groupBy("doc_id").agg(F.sort_array(F.collect_list("line_no")).alias("gone"))
     lines = F.split("docs.text", "\n")
     repeated = F.col("repeats.gone")
 

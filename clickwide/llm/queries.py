@@ -69,7 +69,7 @@ def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line of a document that an earlier line repeats, exactly or up to two edits."""
+    """Every line of a document that an earlier line repeats, exactly or up to a few edits."""
     return line_dedup.repeated_lines(_table(spark, data_dir, "documents"))
 
 
