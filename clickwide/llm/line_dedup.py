@@ -121,6 +121,12 @@ def banded_distance(left: Column, right: Column, edits: int) -> Column:
                              for line in (left, right)), edits)
 
 
+def parity_sketch(line: Column) -> Column:
+    """64 bits, of which each symbol turns one over. An edit changes two bits at most."""
+    return F.aggregate(line, F.lit(0).cast("long"), lambda bits, symbol: bits.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), symbol.bitwiseAND(F.lit(63).cast("short")).cast("int"))))
+
+
 def _near(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """(key) of the later line of each pair (x, y) that differs by no more edits than allowed."""
     columns = ("key", "first", "by_word", "symbols")
@@ -141,18 +147,20 @@ def _edited_lines(different: DataFrame, folder: str) -> DataFrame:
         df.write.parquet(os.path.join(folder, name))
         return spark.read.parquet(os.path.join(folder, name))
 
-    parts = different.where("symbols IS NOT NULL").select("key", F.explode(shared_parts(F.col("symbols"), F.col("by_word"))).alias("part"))
+    parts = different.select("key", F.explode("parts").alias("part"))
     common = parts.groupBy("part").agg(F.count("*").alias("lines")).where("lines > 1").select("part")
     met = stored(parts.join(common, "part"), "met")
-    lines = stored(different.join(met.select("key").distinct(), "key"), "lines")
-    met = stored(met.join(lines.select("key", "first", "copies"), "key"), "met_lines")
+    lines = stored(different.drop("parts").join(met.select("key").distinct(), "key").withColumn("sketch", parity_sketch(F.col("symbols"))), "lines")
+    allowed = edits_allowed(F.size("symbols"), F.col("by_word")).alias("allowed")
+    met = stored(met.join(lines.select("key", "first", "copies", "sketch", allowed), "key"), "met_lines")
     # First every line is compared with the one of most copies under each part, which most edited lines come from.
     usual = met.groupBy("part").agg(F.max(F.struct("copies", "key")).alias("usual"))
     near_usual = stored(_near(met.join(usual, "part").select(F.col("key").alias("x"), F.col("usual.key").alias("y"))
                               .where("x <> y").distinct(), lines), "near_usual")
     # Only lines that this leaves open are compared with all earlier ones.
     x = met.join(near_usual, "key", "left_anti").alias("x")
-    pairs = x.join(met.alias("y"), (F.col("x.part") == F.col("y.part")) & (F.col("y.first") < F.col("x.first"))).select(
+    close = F.bit_count(F.col("x.sketch").bitwiseXOR(F.col("y.sketch"))) <= 2 * F.least("x.allowed", "y.allowed")
+    pairs = x.join(met.alias("y"), (F.col("x.part") == F.col("y.part")) & (F.col("y.first") < F.col("x.first")) & close).select(
         F.col("x.key").alias("x"), F.col("y.key").alias("y")).distinct()
     return near_usual.union(_near(pairs, lines)).distinct()
 
@@ -172,8 +180,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     keys = ["key", "key2"]
     coded = lines.select(*keys, "doc_id", "line_no", symbols(F.col("line")).alias("symbols"),
                          (F.size(F.split("line", " ")) >= MIN_WORDS).alias("by_word"))
-    coded.groupBy(*keys).agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("copies"), F.first("by_word").alias("by_word"),
-                             F.first("symbols").alias("symbols")).write.parquet(os.path.join(folder, "different"))
+    (coded.groupBy(*keys).agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("copies"), F.first("by_word").alias("by_word"),
+                              F.first("symbols").alias("symbols"))
+     .withColumn("parts", F.when(F.col("symbols").isNotNull(), shared_parts(F.col("symbols"), F.col("by_word"))))
+     .write.parquet(os.path.join(folder, "different")))
     different = docs.sparkSession.read.parquet(os.path.join(folder, "different"))
     edited = _edited_lines(different, folder).withColumn("edited", F.lit(True))
     repeats = different.select(*keys, "first", "copies").join(edited, "key", "left").where("copies > 1 OR edited").drop("copies")
