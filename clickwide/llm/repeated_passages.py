@@ -61,9 +61,10 @@ def smallest_after(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def text_stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> dict[str, np.ndarray]:
-    """The stretches of all texts: text, first string, number of strings, key, and a hash of all bytes."""
+    """The stretches of all texts: text, first string, number of strings, key, a hash of all
+    bytes, and whether the key stands in the stretch more than once, as in ``xxxx``."""
     part = length // 2
-    names = ("text", "first", "size", "key", "content")
+    names = ("text", "first", "size", "key", "content", "again")
     if len(data) < length:
         return dict.fromkeys(names, np.zeros(0, dtype=np.int64))
     hashes = RollingHash(data)
@@ -72,10 +73,12 @@ def text_stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> dict[s
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     inside = np.flatnonzero(text[:len(place)] == text[length - 1:][:len(place)])  # strings within one text
     own, at = text[inside], place[inside]
-    new = np.flatnonzero(np.append(True, (own[1:] != own[:-1]) | (at[1:] != at[:-1]))[:len(inside)])
+    key = parts[at]
+    new = np.flatnonzero(np.append(True, (own[1:] != own[:-1]) | (key[1:] != key[:-1]))[:len(inside)])
     first, size = inside[new], np.diff(np.append(new, len(inside)))
-    content = mix(hashes(first, first + size - 1 + length) + (at[new] - first).astype(np.uint64))
-    return dict(zip(names, (own[new], first - offsets[own[new]], size, parts[at[new]].astype(np.int64), content.astype(np.int64))))
+    content = mix(hashes(first, first + size - 1 + length) + size.astype(np.uint64))
+    return dict(zip(names, (own[new], first - offsets[own[new]], size, key[new].astype(np.int64), content.astype(np.int64),
+                            at[new] != at[new + size - 1])))
 
 
 def suffix_levels(data: np.ndarray, length: int) -> dict[int, np.ndarray]:
@@ -154,10 +157,10 @@ def _stretch_rows(docs: DataFrame, length: int) -> DataFrame:
         for batch in slices(batches, max_bytes=CHUNK_BYTES):
             found = text_stretches(*text_bytes(batch["text"]), length)
             yield pa.record_batch([batch["row"].take(pa.array(found["text"])), pa.array(found["first"].astype(np.int32)),
-                                   pa.array(found["size"].astype(np.int32)), pa.array(found["key"]), pa.array(found["content"])],
-                                  names=["row", "first", "size", "key", "content"])
+                                   pa.array(found["size"].astype(np.int32)), pa.array(found["key"]), pa.array(found["content"]),
+                                   pa.array(found["again"].astype(bool))], names=["row", "first", "size", "key", "content", "again"])
 
-    return docs.select("row", "text").mapInArrow(run, "row long, first int, size int, key long, content long")
+    return docs.select("row", "text").mapInArrow(run, "row long, first int, size int, key long, content long, again boolean")
 
 
 def _stretch_texts(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
@@ -235,8 +238,9 @@ def repeated_ranges(docs: DataFrame, length: int) -> DataFrame:
         return spark.read.parquet(os.path.join(folder, name))
 
     rows = _stretch_rows(docs, length)
-    keys = rows.groupBy("key").agg(F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("differ")).where("n > 1")
-    shared = stored(rows.join(keys.drop("n"), "key"), "shared")
+    keys = rows.groupBy("key").agg(F.count("*").alias("n"), F.max("again").alias("again"), (F.min("content") != F.max("content")).alias("differ"))
+    keys = keys.where("n > 1 OR again").select("key", F.expr("differ OR again").alias("differ"))
+    shared = stored(rows.drop("again").join(keys, "key"), "shared")
     contents = shared.where("differ").groupBy("key", "content").agg(
         (F.count("*") == 1).alias("alone"), F.min(F.struct("row", "first", "size")).alias("one"))
     contents = stored(contents.select("key", "content", "alone", "one.*"), "contents")
