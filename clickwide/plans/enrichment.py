@@ -12,9 +12,9 @@ from clickwide.operators.changelog import user_dimension
 from clickwide.operators.lookup import enrich
 from clickwide.operators.ranking import first_per_key
 from clickwide.plans.geo import current_geo_dimension
-from clickwide.schemas import PAGE_DIM, WAREHOUSE_COLUMNS, WAREHOUSE_WIDTHS, WIDE
+from clickwide.schemas import WAREHOUSE_COLUMNS, WAREHOUSE_WIDTHS, WIDE
 from clickwide.session import run_folder
-from clickwide.sinks.keyed_table import VersionedTable
+from clickwide.sinks.keyed_table import load_table
 from clickwide.sinks.warehouse import (read_json_messages, read_warehouse, replace_warehouse_day,
                                        write_json_batch, write_warehouse_batch)
 from clickwide.sources.event_topic import decode_events, decoded_rows, parse_messages, quarantined_rows
@@ -101,10 +101,9 @@ def event_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the page catalog into the keyed page table, one row per url_prefix."""
-    table = VersionedTable(spark, run_folder(spark, "page_dimension_load"), PAGE_DIM)
     dim = page_dimension(read_table(spark, data_dir, "page_catalog"))
-    table.commit(dim.select("url_prefix", F.struct("pt", "sv").alias("f")), tag="load")
-    return table.read().select("url_prefix", F.col("f.pt").alias("pt"), F.col("f.sv").alias("sv"))
+    table = load_table(dim.select("url_prefix", F.struct("pt", "sv").alias("f")), os.path.join(run_folder(spark, "page_dimension_load"), "pages"))
+    return table.select("url_prefix", F.col("f.pt").alias("pt"), F.col("f.sv").alias("sv"))
 
 
 def wide_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,7 +182,7 @@ def sink_reconciliation_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_topic(spark: SparkSession, raw: DataFrame, quarantine_path: str, strict: bool = False) -> DataFrame:
     """Decode raw messages; undecodable ones (partition, offset, value, reason) are written to
     the quarantine table at ``quarantine_path``. Strict mode fails on the first bad message."""
-    parsed = parse_messages(raw).persist()
+    parsed = parse_messages(raw)
     quarantined_rows(parsed).write.mode("append").parquet(quarantine_path)
     decoded, _ = decode_events(raw, strict=True) if strict else (decoded_rows(parsed), None)
     return decoded

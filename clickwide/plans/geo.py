@@ -7,15 +7,16 @@ broadcasts its joins; every step still runs as distributed joins and aggregation
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from clickwide.functions.text import is_blank
 from clickwide.operators.hierarchy import ancestor_paths, flatten_leaves, subtree_sizes
 from clickwide.operators.ranking import first_per_key
-from clickwide.schemas import GEO_DIM
 from clickwide.session import run_folder
-from clickwide.sinks.keyed_table import VersionedTable, upsert
-from clickwide.sources.tables import read_table, table_path
+from clickwide.sinks.keyed_table import load_table, upsert
+from clickwide.sources.tables import read_table
 
 GEO_COLUMNS = ["geohash", "province", "city", "region"]
 
@@ -53,19 +54,14 @@ def bulk_put(old_keyed: DataFrame, fresh: DataFrame) -> DataFrame:
     return upsert(old_keyed, to_keyed_geo(fresh), "geohash")
 
 
-def load_geo_dimension(spark: SparkSession, areas: DataFrame, table_root: str, tag: str | None = None,
-                       existing_path: str | None = None) -> DataFrame:
-    """Build the geo dimension and load it into the versioned keyed table at ``table_root``.
+def load_geo_dimension(areas: DataFrame, path: str, existing: DataFrame | None = None) -> DataFrame:
+    """Build the geo dimension and write it as the keyed table at the new folder ``path``.
 
-    ``existing_path`` registers an earlier load (a Parquet folder of geohash, f) as the
-    current version first. Returns the table as written.
+    With ``existing``, an earlier load (geohash, f), the build is put over it. Readers of that
+    load are not disturbed. Returns the table as written.
     """
-    table = VersionedTable(spark, table_root, GEO_DIM)
-    if existing_path is not None and table.current_version() is None:
-        table.adopt(existing_path, tag="existing")
-    merged = bulk_put(table.read_or_empty(), build_geo_dimension(areas))
-    table.commit(merged, tag=tag)
-    return table.read()
+    fresh = build_geo_dimension(areas)
+    return load_table(to_keyed_geo(fresh) if existing is None else bulk_put(existing, fresh), path)
 
 
 def current_geo_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,11 +78,10 @@ def area_hierarchy_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     return hierarchy_candidates(read_table(spark, data_dir, "areas"))
 
 
-def build_and_load(spark: SparkSession, areas: DataFrame, job: str = "geo_dimension_build") -> DataFrame:
+def build_and_load(spark: SparkSession, areas: DataFrame) -> DataFrame:
     """Build the geo dimension from ``areas`` (from any source), write it as a new keyed
-    table version, and return it flattened."""
-    written = load_geo_dimension(spark, areas, run_folder(spark, job), tag="build")
-    return from_keyed_geo(written)
+    table, and return it flattened."""
+    return from_keyed_geo(load_geo_dimension(areas, os.path.join(run_folder(spark, "geo_dimension_build"), "geo")))
 
 
 def geo_dimension_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,11 +90,10 @@ def geo_dimension_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def geo_dimension_bulk_put(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put a fresh build over the geo table of an earlier load, as a new table version."""
-    root = run_folder(spark, "geo_dimension_bulk_put")
-    written = load_geo_dimension(spark, read_table(spark, data_dir, "areas"), root, tag="bulk_put",
-                                 existing_path=table_path(data_dir, "geo_area_dim"))
-    return from_keyed_geo(written)
+    """Put a fresh build over the geo table of an earlier load, as a new table."""
+    return from_keyed_geo(load_geo_dimension(
+        read_table(spark, data_dir, "areas"), os.path.join(run_folder(spark, "geo_dimension_bulk_put"), "geo"),
+        existing=read_table(spark, data_dir, "geo_area_dim")))
 
 
 def geo_dimension_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from clickwide.functions.text import strip_white_space
@@ -9,9 +11,9 @@ from clickwide.functions.time import utc_date
 from clickwide.operators.changelog import (current_state, distinct_changes, latest_changes, member_id,
                                            member_id_any, user_dimension)
 from clickwide.operators.sequence import with_neighbour
-from clickwide.schemas import MEMBER_CHANGES, PROFILE_COLUMNS
+from clickwide.schemas import PROFILE_COLUMNS
 from clickwide.session import run_folder
-from clickwide.sinks.keyed_table import VersionedTable
+from clickwide.sinks.keyed_table import load_table
 from clickwide.sources.tables import read_table
 
 # Instants used by the audit queries, epoch milliseconds (UTC).
@@ -134,9 +136,7 @@ def compact_changelog(log: DataFrame) -> DataFrame:
 
 def changelog_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the change log to the last change per member id and write it as a table."""
-    table = VersionedTable(spark, run_folder(spark, "changelog_compaction"), MEMBER_CHANGES)
-    table.commit(compact_changelog(changes(spark, data_dir)), tag="compaction")
-    return table.read()
+    return load_table(compact_changelog(changes(spark, data_dir)), os.path.join(run_folder(spark, "changelog_compaction"), "changes"))
 
 
 def member_profile_quality(spark: SparkSession, data_dir: str) -> DataFrame:

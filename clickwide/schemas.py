@@ -75,6 +75,11 @@ EVENT_JSON = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
+_MESSAGE_KEY = [T.StructField("kafka_partition", T.IntegerType()), T.StructField("kafka_offset", T.LongType())]
+KEYED_EVENTS = T.StructType([*_MESSAGE_KEY, *MALL_EVENTS.fields])
+MEMBER_TX_CHANGES = T.StructType([*MEMBER_CHANGES.fields, T.StructField("tx_id", T.LongType()),
+                                  T.StructField("tx_changes", T.IntegerType())])
+
 DECODED_EVENTS = T.StructType(
     [T.StructField("kafka_partition", T.IntegerType()), T.StructField("kafka_offset", T.LongType())]
     + EVENT_FIELDS + [T.StructField("ingest_ts", T.TimestampType())])
@@ -128,4 +133,6 @@ TABLE_SCHEMAS = {
     "member_changes": MEMBER_CHANGES,
     "mall_events": MALL_EVENTS,
     "event_json": EVENT_JSON,
+    "keyed_events": KEYED_EVENTS,
+    "member_tx_changes": MEMBER_TX_CHANGES,
 }

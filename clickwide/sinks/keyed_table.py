@@ -1,103 +1,44 @@
-"""A keyed dimension table on plain Parquet that readers can use while it is replaced.
-
-Every load writes a complete new version into its own folder, and only then appends one row
-to a small commit log (``_log``). Readers take the newest version named in the log, so a
-half-written version is never seen and a reader of the previous version is never disturbed.
-A load carries a tag (for streams: the query name and micro-batch id); a tag that is
-already in the log is not applied again, which makes replayed micro-batches harmless.
-Writes are O(table) per load; a table format with MERGE INTO can take its place.
+"""Keyed dimension tables on plain Parquet: one-off loads, and upserts into hash buckets.
+
+A one-off load writes a new folder, so readers of an earlier one are not disturbed. A table that
+small batches keep current is partitioned by a hash of its key, and a batch replaces only the
+partitions that hold its keys, with Spark's dynamic partition overwrite.
 """
 
 from __future__ import annotations
 
-import os
-import time
-import uuid
-
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
-
-_LOG_SCHEMA = T.StructType([
-    T.StructField("version", T.LongType()),
-    T.StructField("tag", T.StringType()),
-    T.StructField("path", T.StringType()),
-    T.StructField("committed_ms", T.LongType()),
-])
-
-
-class VersionedTable:
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType | None = None):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-        self.log_path = os.path.join(self.root, "_log")
-
-    def log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
-        except AnalysisException:
-            return None
-
-    def _head(self):
-        log = self.log()
-        if log is None:
-            return None
-        row = log.orderBy(F.col("version").desc()).limit(1).collect()
-        return row[0] if row else None
-
-    def current_version(self) -> int | None:
-        head = self._head()
-        return None if head is None else head["version"]
-
-    def has_tag(self, tag: str) -> bool:
-        log = self.log()
-        return log is not None and not log.where(F.col("tag") == tag).limit(1).isEmpty()
-
-    def read(self) -> DataFrame | None:
-        """The newest committed version, or None before the first load."""
-        head = self._head()
-        if head is None:
-            return None
-        reader = self.spark.read
-        if self.schema is not None:
-            reader = reader.schema(self.schema)
-        return reader.parquet(head["path"])
-
-    def read_or_empty(self) -> DataFrame:
-        current = self.read()
-        if current is None:
-            if self.schema is None:
-                raise ValueError("empty table without a schema")
-            return self.spark.createDataFrame([], self.schema)
-        return current
-
-    def _append_log(self, version: int, tag: str | None, path: str) -> None:
-        entry = self.spark.createDataFrame(
-            [(version, tag, path, int(time.time() * 1000))], _LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self.log_path)
-
-    def adopt(self, path: str, tag: str | None = None) -> int:
-        """Register an existing Parquet folder, as it is, as the next version (no copy)."""
-        current = self.current_version()
-        version = 0 if current is None else current + 1
-        self._append_log(version, tag, path)
-        return version
-
-    def record(self, tag: str) -> None:
-        """Note ``tag`` as done without a data version (a log of completed steps)."""
-        current = self.current_version()
-        self._append_log(0 if current is None else current + 1, tag, None)
-
-    def commit(self, df: DataFrame, tag: str | None = None) -> int | None:
-        """Write ``df`` as the next version; skip (returning None) if ``tag`` is committed."""
-        if tag is not None and self.has_tag(tag):
-            return None
-        current = self.current_version()
-        version = 0 if current is None else current + 1
-        path = os.path.join(self.root, f"v{version:012d}-{uuid.uuid4().hex[:8]}")
-        df.write.parquet(path)
-        self._append_log(version, tag, path)
-        return version
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
+
+
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a finished write left Parquet files at ``path``."""
+    try:
+        spark.read.parquet(path)
+        return True
+    except AnalysisException:
+        return False
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table at ``path``, or no rows if nothing has been written there."""
+    return spark.read.schema(schema).parquet(path) if is_written(spark, path) else spark.createDataFrame([], schema)
+
+
+def load_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to the new folder ``path`` and return the table as written."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def bucket_of(key: Column | str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def replace_buckets(rows: DataFrame, path: str) -> None:
+    """Replace the partitions by ``bucket`` that ``rows`` has rows of; others keep their files."""
+    (rows.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(path))
 
 
 def upsert(current: DataFrame, changes: DataFrame, key: str | list[str],

@@ -77,3 +77,42 @@ def test_stream_restart_loses_and_repeats_nothing(spark):
     q, sync = start_user_dimension_sync(spark, src, root, trigger=None, max_files_per_trigger=1)
     q.awaitTermination()
     assert {r.username: r.id for r in from_keyed_users(sync.current()).collect()} == EXPECTED
+
+
+def test_small_batch_leaves_other_buckets_as_they_are(spark):
+    root = tempfile.mkdtemp(prefix="sync-buckets-")
+    sync = UserDimensionSync(spark, root, buckets=16)
+    sync.apply(_df(spark, [change(i, "r", None, member(i, f"user{i}")) for i in range(1, 60)]), 0)
+
+    def files():
+        return {os.path.join(folder, name) for folder, _, names in os.walk(root) for name in names
+                if name.endswith(".parquet") and "_staged" not in folder}
+
+    before = files()
+    sync.apply(_df(spark, [change(100, "u", member(7, "user7"), member(7, "renamed")), change(101, "d", member(8, "user8"), None)]), 1)
+    changed = {os.path.dirname(path) for path in before ^ files()}
+    assert 2 <= len(changed) <= 5  # of two members, and of three names
+    users = {r.username: r.id for r in from_keyed_users(sync.current()).collect()}
+    assert users == {f"user{i}": i for i in range(1, 60) if i not in (7, 8)} | {"renamed": 7}
+
+
+def test_transactions_take_effect_as_a_whole_in_any_order(spark, data_dir):
+    from clickwide.plans.streams import member_transaction_sync
+    from clickwide.schemas import MEMBER_TX_CHANGES
+    from clickwide.streaming.transaction_sync import TransactionSync, split_transactions
+
+    # Members 1 and 2 swap names in one transaction, whose changes arrive apart and repeated.
+    log = [(*change(1, "r", None, member(1, "a")), None, 1), (*change(2, "r", None, member(2, "b")), None, 1),
+           (*change(3, "u", member(1, "a"), member(1, "b")), 7, 2), (*change(4, "u", member(2, "b"), member(2, "a")), 7, 2),
+           (*change(5, "u", member(1, "b"), member(1, "b", "ops")), 8, 1), (*change(6, "d", member(2, "a"), None), 9, 2)]
+    sync = TransactionSync(spark, tempfile.mkdtemp(prefix="tx-sync-"))
+    seen = []
+    for k, batch in enumerate([[log[0], log[1], log[2]], [log[2], log[2]], [log[3], log[5]], [log[4], log[0]]]):
+        for _ in range(2):  # every batch is run again, as after a failure
+            sync.process(spark.createDataFrame(batch, MEMBER_TX_CHANGES), k)
+        seen.append({r.username: r.id for r in from_keyed_users(sync.current()).collect()})
+    assert seen == [{"a": 1, "b": 2}, {"a": 1, "b": 2}, {"a": 2, "b": 1}, {"a": 2, "b": 1}]
+    changes = spark.read.parquet(os.path.join(data_dir, "member_tx_changes.parquet"))
+    expected = user_dimension(split_transactions(changes)[0])
+    got = member_transaction_sync(spark, data_dir)
+    assert sorted(map(str, got.collect())) == sorted(map(str, expected.select(*got.columns).collect()))

@@ -3,9 +3,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from clickwide.plans.geo import build_geo_dimension, bulk_put, from_keyed_geo, to_keyed_geo
+from clickwide.plans.geo import build_geo_dimension, bulk_put, from_keyed_geo, load_geo_dimension
 from clickwide.schemas import AREAS, GEO_DIM
-from clickwide.sinks.keyed_table import VersionedTable
 
 BEIJING = (39.9042, 116.4074)   # cell wx4g0, row key 0g4xw
 MADRID = (42.6, -5.6)           # cell ezs42, row key 24sze
@@ -57,18 +56,14 @@ def test_bulk_put_keeps_absent_keys_and_is_idempotent(spark):
     assert from_keyed_geo(twice).count() == 3
 
 
-def test_versioned_table_keeps_readers_on_their_version(spark):
-    root = os.path.join(tempfile.mkdtemp(prefix="vt-"), "geo")
-    table = VersionedTable(spark, root, GEO_DIM)
-    first = spark.createDataFrame([("aaaaa", ("P", "C", ""))], GEO_DIM)
-    assert table.commit(first, tag="load-0") == 0
-    reader = table.read()
-    second = to_keyed_geo(spark.createDataFrame([("bbbbb", "Q", "D", "")],
-                                                "geohash string, province string, city string, region string"))
-    assert table.commit(second, tag="load-1") == 1
-    assert table.commit(second, tag="load-1") is None
-    assert [r.geohash for r in reader.collect()] == ["aaaaa"]
-    assert [r.geohash for r in table.read().collect()] == ["bbbbb"]
+def test_new_load_leaves_readers_of_the_old_one_alone(spark):
+    root = tempfile.mkdtemp(prefix="geo-loads-")
+    leaf = [(1, 0, 1, "P", None, None), (10, 1, 2, "C", None, None), (100, 10, 3, "R", None, None), (1000, 100, 4, "x", *BEIJING)]
+    first = load_geo_dimension(_areas(spark, leaf), os.path.join(root, "1"))
+    moved = [*leaf[:3], (1000, 100, 4, "x", *MADRID)]
+    second = load_geo_dimension(_areas(spark, moved), os.path.join(root, "2"), existing=first)
+    assert [r.geohash for r in first.collect()] == ["0g4xw"]
+    assert sorted(r.geohash for r in second.collect()) == ["0g4xw", "24sze"]
 
 
 def test_jdbc_partitioned_read_round_trip(spark):
