@@ -20,11 +20,12 @@ class Alignment(NamedTuple):
     end: int
 
 
-def align(query: np.ndarray, text: np.ndarray, band: int | None = None) -> Alignment:
+def align(query: np.ndarray, text: np.ndarray, band: int | None = None, cut: int = 0) -> Alignment:
     """Smith-Waterman alignment of ``query`` with a part of ``text``.
 
     With ``band``, word i of the query may only stand for words i to i + 2 * ``band`` of
-    the text, so the text should begin ``band`` words before the expected match.
+    the text, so the text should begin ``band`` words before the expected match. ``cut`` says
+    how many of these words it lacks.
     """
     n = len(text)
     column = np.arange(n + 1)
@@ -40,7 +41,7 @@ def align(query: np.ndarray, text: np.ndarray, band: int | None = None) -> Align
         new_matches = np.concatenate([matches[:1], np.where(better, matches[:-1] + same, matches[1:])])
         new_start = np.concatenate([start[:1], np.where(better, start[:-1], start[1:])])
         if band is not None:
-            new = np.where((column > i) & (column <= i + 1 + 2 * band), new, 0.0)
+            new = np.where((column > i - cut) & (column <= i + 1 + 2 * band - cut), new, 0.0)
         idle = new <= 0
         new, new_matches, new_start = np.where(idle, 0.0, new), np.where(idle, 0, new_matches), np.where(idle, column, new_start)
         lifted = new + GAP * column  # words of the text may be skipped at a cost each
@@ -51,11 +52,3 @@ def align(query: np.ndarray, text: np.ndarray, band: int | None = None) -> Align
         if score[end] > best.score:
             best = Alignment(float(score[end]), int(matches[end]), int(start[end]), end)
     return best
-
-
-def regions(starts: np.ndarray, length: int, slack: int, size: int) -> list[tuple[int, int]]:
-    """Stretches of a text of ``size`` words to align with a query of ``length`` words that
-    seeds expect to begin at ``starts``; near ones share a stretch."""
-    starts = np.sort(starts)
-    cuts = np.flatnonzero(np.diff(starts) > slack) + 1
-    return [(max(0, int(own[0]) - slack), min(size, int(own[-1]) + length + slack)) for own in np.split(starts, cuts)]

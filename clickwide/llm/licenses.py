@@ -1,8 +1,10 @@
 """Find licence texts and notices in documents and report how much of each one they hold.
 
 The templates are whole licence texts and their standard file headers, from the folder
-``license_texts``, and the short notices by which works name their licence. Word groups that
-a text shares with a template pick the passages to align, which gives coverage and span.
+``license_texts``, and the short notices by which works name their licence. Of every few
+successive word groups, the one with the smallest hash stands for them in an index of the
+templates. Where a text shares such groups with a template, a banded alignment gives coverage
+and span.
 """
 
 from __future__ import annotations
@@ -15,13 +17,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from clickwide.llm.alignment import align
+from clickwide.llm.repeated_passages import smallest_after
 from clickwide.llm.words import NOT_ALNUM, shingles, slices, split_words
 
 #: Words in a group.
 GROUP = 3
-#: Templates of so many words are looked for where a text shares ``DENSE`` groups with them
-#: within ``WINDOW`` words, shorter ones wherever it shares one.
-LONG, DENSE, WINDOW = 15, 4, 30
+#: Successive groups of which one is indexed. A run of ``GROUP`` + ``WINNOWED`` - 1 equal words shares one.
+WINNOWED = 4
+#: Templates of so many words are looked for where a text shares ``DENSE`` indexed groups with
+#: them within ``WINDOW`` words. Shorter ones have all groups indexed, and one is enough.
+LONG, DENSE, WINDOW = 15, 2, 30
 #: Words around shared groups that are aligned too.
 MARGIN = 20
 
@@ -68,6 +73,14 @@ def standard_templates() -> list[tuple[str, str]]:
     return [(path.stem, path.read_text(encoding="utf-8")) for path in files] + notices + [("all-rights-reserved", "All rights reserved")]
 
 
+def winnowed(hashes: np.ndarray) -> np.ndarray:
+    """Whether each group has the smallest hash of some ``WINNOWED`` successive ones."""
+    chosen = np.full(len(hashes), len(hashes) < WINNOWED)
+    if len(hashes) >= WINNOWED:
+        chosen[smallest_after(hashes, WINNOWED)] = True
+    return chosen
+
+
 class TemplateIndex:
     """The word groups of all templates, findable in texts."""
 
@@ -78,8 +91,10 @@ class TemplateIndex:
         hashes, first = shingles(self.words, GROUP)
         template = np.repeat(np.arange(len(self.names)), np.diff(first))
         order = np.argsort(hashes, kind="stable")
+        order = order[(winnowed(hashes) | (self.length[template] < LONG))[order]]
         self.hashes, self.template = hashes[order], template[order]
         self.place = (np.arange(len(hashes)) - first[:-1][template])[order]
+        hashes = self.hashes
         self.marks = np.zeros(1 << 20, dtype=bool)
         self.marks[hashes & np.uint64((1 << 20) - 1)] = True
 
@@ -90,6 +105,8 @@ class TemplateIndex:
         each = high - low
         at = np.repeat(low - np.cumsum(each) + each, each) + np.arange(each.sum())
         place, template = np.repeat(hits, each), self.template[at]
+        kept = winnowed(hashes)[place] | (self.length[template] < LONG)
+        at, place, template = at[kept], place[kept], template[kept]
         row = np.searchsorted(first, place, side="right") - 1
         pair = row * len(self.names) + template
         order = np.lexsort((place, pair))
@@ -117,8 +134,11 @@ class TemplateIndex:
             there, here, low, high = todo.pop()
             if not len(there):
                 continue
-            low_end, high_end = max(low, int(there.min()) - MARGIN), min(high, int(there.max()) + GROUP + MARGIN)
-            found = align(query[max(0, int(here.min()) - MARGIN):int(here.max()) + GROUP + MARGIN], text[low_end:high_end])
+            # The band holds all shared groups, and room for words put in or left out.
+            near, far = int((there - here).min()) - MARGIN, int((there - here).max()) + MARGIN
+            begin, end = max(0, int(here.min()) - MARGIN), min(length, int(here.max()) + GROUP + MARGIN)
+            low_end, high_end = max(low, begin + near), min(high, end + far)
+            found = align(query[begin:end], text[low_end:high_end], band=(far - near + 1) // 2, cut=low_end - begin - near)
             if found.matches >= min_coverage * length or found.score >= min_words:
                 a, b = low_end + found.start, low_end + found.end
                 yield found.matches, a, b
