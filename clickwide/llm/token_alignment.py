@@ -31,6 +31,8 @@ from clickwide.session import run_folder
 CHUNK_BYTES = 4 << 20
 #: Links that a task counts before it hands the counts over.
 COUNTED_LINKS = 4 << 20
+#: Documents whose links are looked up at once.
+ROWS = 1000
 _SEPARATORS = (",", "|", ";")
 _SPACE_IN_SPACE = re.compile(r" (?:\s|\Z)").search
 
@@ -245,7 +247,7 @@ def align_tokenizers(docs: DataFrame, first_path: str, second_path: str, digest:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         link, n, best = shared.value
-        for batch in batches:
+        for batch in (batch.slice(k, ROWS) for batch in batches for k in range(0, batch.num_rows, ROWS)):
             bounds = np.append(0, np.cumsum(batch["n_groups"].to_numpy()))
             at = np.searchsorted(link, pc.list_flatten(batch["links"]).to_numpy())
             sums = [np.append(0, np.cumsum(values[at], dtype=np.int64)) for values in (best, n)]
