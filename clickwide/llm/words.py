@@ -64,9 +64,11 @@ class Words:
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 bytes of a string or binary column and the offset of every text; null is empty."""
+    """The bytes of a binary column, or UTF-8 bytes of any other one, and the offset of every text; null is empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
+    if not pa.types.is_binary(texts.type):
+        texts = texts.cast(pa.large_string())
     texts = texts.cast(pa.large_binary()).fill_null(b"")
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
