@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from clickwide.llm.words import slices, text_bytes
+from clickwide.session import checkpoint_root
 
 #: Characters that the longest context holds.
 LONGEST = 5
-#: A context is kept if it makes up this share of all characters or more, so that a model
-#: has at most 50,000 entries of each length however many URLs there are.
-MIN_SHARE = 1 / 50_000
+#: Weight of what shorter contexts say, in characters seen.
+STRENGTH = 2.0
+#: Most different strings whose scores are sent to every task, at 16 bytes each; more are
+#: joined to the strings of the URLs.
+MAX_SENT = 2_000_000
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 
 
@@ -68,81 +71,85 @@ def url_codes(urls: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return codes[:, inside], url[inside], inside
 
 
-class SpellingModel:
-    """A variable-order Markov model: what follows each kept context, and how often."""
-
-    def __init__(self, counts: Mapping[int, tuple[np.ndarray, np.ndarray]]):
-        self.strings, self.contexts = {}, {}
-        for k in range(LONGEST + 1):
-            codes, n = counts.get(k, (np.zeros(0, np.uint64), np.zeros(0)))
-            order = np.argsort(codes)
-            codes, n = codes[order], n[order].astype(float)
-            self.strings[k] = codes, n
-            context, at = np.unique(codes >> np.uint64(8), return_inverse=True)
-            self.contexts[k] = context, np.bincount(at, weights=n, minlength=len(context)) if len(codes) else n
-
-    @staticmethod
-    def _lookup(table: tuple[np.ndarray, np.ndarray], codes: np.ndarray) -> np.ndarray:
-        keys, values = table
-        if not len(keys):
-            return np.zeros(len(codes))
-        at = np.minimum(np.searchsorted(keys, codes), len(keys) - 1)
-        return np.where(keys[at] == codes, values[at], 0.0)
-
-    def log_likelihood(self, codes: np.ndarray, strength: float = 2.0) -> np.ndarray:
-        """Of each character after its context; longer contexts refine shorter ones."""
-        p = np.full(codes.shape[1], 1 / 256)
-        for k in range(LONGEST + 1):
-            seen = self._lookup(self.strings[k], codes[k])
-            total = self._lookup(self.contexts[k], codes[k] >> np.uint64(8))
-            p = (seen + strength * p) / (total + strength)
-        return np.log(p)
-
-
 def spelling_counts(urls: DataFrame) -> DataFrame:
-    """(accepted, length, code, n): how often each short string occurs in labelled URLs."""
+    """(length, code, accepted, rejected): every short string in ``urls`` (address, accepted),
+    and how often URLs of either kind hold it. URLs whose ``accepted`` is null count for neither."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "address"):
             codes, url, _ = url_codes(batch["address"])
-            label = np.array(batch["accepted"].to_pylist(), dtype=bool)[url]
-            for accepted in (False, True):
-                for k in range(LONGEST + 1):
-                    code, n = np.unique(codes[k, label == accepted], return_counts=True)
-                    yield pa.record_batch([pa.array(np.full(len(code), accepted)), pa.array(np.full(len(code), k, dtype=np.int32)),
-                                           pa.array(code.astype(np.int64)), pa.array(n.astype(np.int64))],
-                                          names=["accepted", "length", "code", "n"])
-
-    return (urls.select("address", "accepted").mapInArrow(run, "accepted boolean, length int, code long, n long")
-            .groupBy("accepted", "length", "code").agg(F.sum("n").alias("n")))
-
-
-def fit_spelling(urls: DataFrame) -> dict[bool, SpellingModel]:
-    """Models of the accepted and the rejected among all ``urls`` (address, accepted)."""
-    counts = spelling_counts(urls)
-    totals = counts.where("length = 0").groupBy("accepted").agg(F.sum("n").alias("total"))
-    kept = counts.join(F.broadcast(totals), "accepted").where(F.col("n") >= F.col("total") * MIN_SHARE)
-    rows = kept.select("accepted", "length", "code", "n").toPandas()
-    return {accepted: SpellingModel({int(k): (own["code"].to_numpy().astype(np.uint64), own["n"].to_numpy())
-                                     for k, own in rows[rows["accepted"] == accepted].groupby("length")})
-            for accepted in (False, True)}
-
-
-def spelling_scores(urls: DataFrame, models: dict[bool, SpellingModel]) -> DataFrame:
-    """``urls`` with ``spelling``: per character, how much likelier the URL is as an accepted one."""
-    shared = urls.sparkSession.sparkContext.broadcast(models)
+            accepted = batch["accepted"]
+            kinds = [np.array(pc.fill_null(kind, False).to_pylist(), dtype=bool)[url] for kind in (accepted, pc.invert(accepted))]
+            for k in range(LONGEST + 1):
+                code, at = np.unique(codes[k], return_inverse=True)
+                yield pa.record_batch([pa.array(np.full(len(code), k, dtype=np.int32)), pa.array(code.astype(np.int64)),
+                                       *(pa.array(np.bincount(at[kind], minlength=len(code))) for kind in kinds)],
+                                      names=["length", "code", "accepted", "rejected"])
+
+    return (urls.select("address", "accepted").mapInArrow(run, "length int, code long, accepted long, rejected long")
+            .groupBy("length", "code").agg(F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected")))
+
+
+def spelling_gains(counts: DataFrame) -> DataFrame:
+    """(code, gain) for every longest string: how much likelier its last character is after
+    the others in accepted URLs than in rejected ones, as a difference of logarithms.
+
+    A variable-order Markov model for each kind: the shares seen after a context are
+    smoothed with those after the context that is one character shorter.
+    """
+    kinds = ("accepted", "rejected")
+    context = F.shiftrightunsigned("code", 8)
+    totals = counts.groupBy("length", context.alias("context")).agg(*(F.sum(kind).alias(f"{kind}_all") for kind in kinds))
+    seen = counts.withColumn("context", context).join(totals, ["length", "context"])
+    shorter = None
+    for k in range(LONGEST + 1):
+        own = seen.where(F.col("length") == k)
+        if shorter is None:
+            own = own.select("*", *(F.lit(1 / 256).alias(f"{kind}_before") for kind in kinds))
+        else:
+            own = own.withColumn("end", F.col("code").bitwiseAND(F.lit((1 << 8 * k) - 1))).join(shorter, "end")
+        shares = {kind: (F.col(kind) + STRENGTH * F.col(f"{kind}_before")) / (F.col(f"{kind}_all") + STRENGTH) for kind in kinds}
+        shorter = own.select(F.col("code").alias("end"), *(share.alias(f"{kind}_before") for kind, share in shares.items()))
+    return shorter.select(F.col("end").alias("code"), (F.log("accepted_before") - F.log("rejected_before")).alias("gain"))
+
+
+def spelling_scores(urls: DataFrame, gains: DataFrame, max_sent: int = MAX_SENT) -> DataFrame:
+    """``urls`` with ``spelling``: per character, how much likelier the URL is as an accepted one.
+
+    ``gains`` must hold every longest string of ``urls``.
+    """
+    if gains.count() > max_sent:
+        return _joined_scores(urls, gains)
+    rows = gains.orderBy("code").toPandas()
+    shared = urls.sparkSession.sparkContext.broadcast((rows["code"].to_numpy(np.uint64), rows["gain"].to_numpy(float)))
     schema = StructType([*urls.schema.fields, StructField("spelling", DoubleType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, gain = shared.value
         for batch in slices(batches, "address"):
             codes, url, _ = url_codes(batch["address"])
-            gain = shared.value[True].log_likelihood(codes) - shared.value[False].log_likelihood(codes)
             n = np.bincount(url, minlength=batch.num_rows)
-            score = np.bincount(url, weights=gain, minlength=batch.num_rows) / np.maximum(n, 1)
+            score = np.bincount(url, weights=gain[np.searchsorted(known, codes[LONGEST])], minlength=batch.num_rows) / n
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(score)], names=[*batch.schema.names, "spelling"])
 
     return urls.mapInArrow(run, schema)
 
 
+def _joined_scores(urls: DataFrame, gains: DataFrame) -> DataFrame:
+    """The same scores by joins: each different URL is taken apart once, under two hashes."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "address"):
+            codes, url, _ = url_codes(batch["address"])
+            rows = pa.array(url)
+            yield pa.record_batch([batch["h1"].take(rows), batch["h2"].take(rows), pa.array(codes[LONGEST].astype(np.int64))],
+                                  names=["h1", "h2", "code"])
+
+    hashes = {"h1": F.xxhash64("address"), "h2": F.xxhash64(F.lit(1), "address")}
+    different = urls.select("address").distinct().withColumns(hashes)
+    scores = (different.mapInArrow(run, "h1 long, h2 long, code long").join(gains, "code")
+              .groupBy("h1", "h2").agg(F.avg("gain").alias("spelling")))
+    return urls.withColumns(hashes).join(scores, ["h1", "h2"], "left").select(*urls.columns, "spelling")
+
+
 def judge_urls(pages: DataFrame, rules: Mapping[str, str] = RULES, false_blocks: float = 0.01) -> DataFrame:
     """A verdict for every row of ``pages`` (page_id, url).
 
@@ -156,14 +163,15 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str] = RULES, false_blocks:
     found = (pages.select("page_id", host.alias("host"), path.alias("path"), address(F.col("url")).alias("address"))
              .withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules)))
     decisions = F.create_map(*(F.lit(x) for pair in rules.items() for x in pair))
-    decided = found.where(F.col("rule").isNotNull()).withColumn("accepted", decisions[F.col("rule")] == "allow")
     kept_back = F.pmod(F.xxhash64("address"), F.lit(5)) == 0
-    models = fit_spelling(decided.where(~kept_back))
-    scored = spelling_scores(found, models)
+    accepted = F.when(F.col("rule").isNotNull(), decisions[F.col("rule")] == "allow")
+    checkpoint_root(pages.sparkSession)
+    counts = spelling_counts(found.select("address", F.when(~kept_back, accepted).alias("accepted"))).checkpoint()
+    scored = spelling_scores(found, spelling_gains(counts).checkpoint())
+    learned = counts.agg(F.sum("accepted"), F.sum("rejected")).first()
     cutoff = None
-    if all(len(model.strings[0][0]) for model in models.values()):
-        cutoff = (spelling_scores(decided.where(kept_back & F.col("accepted")).select("address"), models)
-                  .agg(F.percentile_approx("spelling", false_blocks, 10_000)).first()[0])
+    if all(learned):
+        cutoff = scored.where(kept_back & accepted).agg(F.percentile_approx("spelling", false_blocks, 10_000)).first()[0]
     by_spelling = F.when(F.col("spelling") >= F.lit(cutoff if cutoff is not None else float("-inf")), "allow").otherwise("block")
     return scored.select("page_id", "host", "path", "rule",
                          F.coalesce(decisions[F.col("rule")], by_spelling).alias("verdict"), "spelling")
