@@ -113,9 +113,18 @@ def part_keys(own: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np
         after = np.zeros((parts, FOLLOWING // 8), dtype=np.uint64)
         for k in range(min(FOLLOWING, parts - 1)):
             after[:, k // 8] |= np.roll(bits, -1 - k) << np.uint64(8 * (k % 8))
-        keys.append(mix(sums + mix(np.arange(parts, dtype=np.uint64) + np.uint64((pair + 2) << 40))))
-        following.append(after)
-        counts.append(np.full(parts, parts))
+        # Many sets have the same empty part. Beside one that counts, the next part differs by
+        # one shingle at most, so it is added to the key, whole and without each of its shingles.
+        sizes, empty = np.diff(np.append(begins, len(own))), np.flatnonzero(~filled)
+        beside = (empty + 1) % parts
+        taken = sizes[beside]
+        left_out = again[np.repeat(begins[beside] - np.cumsum(taken) + taken, taken) + np.arange(taken.sum())]
+        start = np.concatenate([np.flatnonzero(filled), empty, np.repeat(empty, taken)])
+        content = np.concatenate([sums[filled], mix(sums[beside] + np.uint64(1)),
+                                  mix((np.repeat(sums[beside], taken) ^ left_out) + np.uint64(1))])
+        keys.append(mix(content + mix(start.astype(np.uint64) + np.uint64((pair + 2) << 40))))
+        following.append(after[start])
+        counts.append(np.full(len(start), parts))
     return np.concatenate(keys), np.concatenate(following), np.concatenate(counts)
 
 
