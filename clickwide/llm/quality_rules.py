@@ -17,6 +17,8 @@ SYMBOLS = "#*$%&|<>"
 #: Words in the windows whose repeats are counted.
 REPEATED = 5
 CUTOFFS = (0.005, 0.01, 0.02, 0.05, 0.1, 0.2, 0.3, 0.5)
+#: Most strata whose cutoffs are sent to every task; for more, the texts are shuffled by stratum.
+MAX_SENT = 100_000
 
 
 def text_measures(docs: DataFrame) -> DataFrame:
@@ -117,7 +119,9 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, risk: float = 0.02)
     measures = text_measures(docs).checkpoint()
     base = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     measures = measures.withColumn("base_failed", base)
-    cutoffs = certified_cutoffs(measures.where(~base), labels.where("quality = 1"), risk)
+    cutoffs = certified_cutoffs(measures.where(~base), labels.where("quality = 1"), risk).checkpoint()
+    if cutoffs.count() <= MAX_SENT:
+        cutoffs = F.broadcast(cutoffs)
     rules = ratios()
     refused = F.lit(False)
     for name, ratio in rules.items():
