@@ -64,3 +64,19 @@ def lookup_as_of(facts: DataFrame, segments: DataFrame, username: str, instant_m
             & (F.col("_seg_seg_to").isNull() | (t < F.col("_seg_seg_to"))))
     joined = facts.join(seg, cond, "left")
     return joined.select(*facts.columns, *[F.col(f"_seg_{c}").alias(f"{prefix}{c}") for c in PROFILE_COLUMNS])
+
+
+def first_holder(facts: DataFrame, segments: DataFrame, instant_ms: str, max_wait_ms: int) -> DataFrame:
+    """Each different fact with the member that holds its ``username`` first, looked for from
+    ``instant_ms`` until ``max_wait_ms`` later, both included.
+
+    Adds ``user_id`` and ``waited_ms``, 0 if the name was held all along. Both are NULL if nobody
+    holds it in that time, and for a fact without a username or an instant.
+    """
+    seg = segments.select(F.col("username").alias("_name"), "seg_from", "seg_to", "id")
+    t = F.col(instant_ms)
+    reached = ((F.col("username") == F.col("_name")) & (F.col("seg_from") <= t + F.lit(max_wait_ms))
+               & (F.col("seg_to").isNull() | (F.col("seg_to") > t)))
+    found = F.when(F.col("_name").isNotNull(), F.struct(F.greatest("seg_from", t).alias("at"), "id"))
+    held = facts.join(seg, reached, "left").groupBy(*facts.columns).agg(F.min(found).alias("_first"))
+    return held.select(*facts.columns, F.col("_first.id").alias("user_id"), (F.col("_first.at") - t).alias("waited_ms"))
