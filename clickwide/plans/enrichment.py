@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from clickwide.functions.text import map_to_json, utf8_bytes
-from clickwide.functions.time import utc_date, zoned_date
+from clickwide.functions.time import MS_PER_DAY, utc_date, zoned_date
 from clickwide.operators.changelog import user_dimension
 from clickwide.operators.lookup import enrich
 from clickwide.operators.ranking import first_per_key
@@ -15,7 +16,7 @@ from clickwide.plans.geo import current_geo_dimension
 from clickwide.schemas import WAREHOUSE_COLUMNS, WAREHOUSE_WIDTHS, WIDE
 from clickwide.session import run_folder
 from clickwide.sinks.keyed_table import load_table
-from clickwide.sinks.warehouse import (read_json_messages, read_warehouse, replace_warehouse_day,
+from clickwide.sinks.warehouse import (create_day_table, publish_day, read_json_messages, read_warehouse,
                                        write_json_batch, write_warehouse_batch)
 from clickwide.sources.event_topic import decode_events, decoded_rows, parse_messages, quarantined_rows
 from clickwide.sources.tables import read_table
@@ -136,17 +137,23 @@ def warehouse_load(spark: SparkSession, data_dir: str, tz: str = "UTC", report_w
     return table
 
 
-def warehouse_day_backfill(spark: SparkSession, data_dir: str, day: str = BACKFILL_DAY,
-                           warehouse_root: str | None = None) -> DataFrame:
-    """Re-enrich one UTC event day against today's dimensions and replace that day's
-    partition of the warehouse; return the day as written."""
-    root = warehouse_root or os.path.join(run_folder(spark, "warehouse_day_backfill"), "warehouse")
+def warehouse_day_backfill(spark: SparkSession, data_dir: str, day: str = BACKFILL_DAY, table: str | None = None,
+                           root: str | None = None) -> DataFrame:
+    """Re-enrich one UTC event day against today's dimensions and replace that day in a table of
+    finished days; return the day as published. Queries that are reading the table are not disturbed.
+
+    ``table`` is the name of the table and ``root`` the folder of its days; by default both are new.
+    """
+    root = root or os.path.join(run_folder(spark, "warehouse_day_backfill"), "warehouse")
+    table = table or f"warehouse_{uuid.uuid4().hex}"
+    start = F.unix_millis(F.to_timestamp(F.lit(f"{day}T00:00:00Z")))
     events = read_table(spark, data_dir, "mall_events").where(
-        utc_date("eventTime") == F.lit(day).cast("date"))
+        (F.col("eventTime") >= start) & (F.col("eventTime") < start + F.lit(MS_PER_DAY)))
     users, geo, pages = current_dimensions(spark, data_dir)
     rows = warehouse_rows(enrich(events, users, geo, pages))
-    replace_warehouse_day(rows, root, day, f"backfill-{day}")
-    return read_warehouse(spark, root, rows.schema).where(F.col("dt") == F.lit(day).cast("date"))
+    create_day_table(spark, table, root, rows.schema)
+    publish_day(rows, table, root, day)
+    return spark.table(table).where(F.col("dt") == F.lit(day).cast("date")).select(*WAREHOUSE_COLUMNS)
 
 
 def warehouse_width_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from clickwide.operators.lookup import enrich, enrich_with_retry
 from clickwide.plans.enrichment import json_to_wide, warehouse_rows, wide_to_json, width_report
 from clickwide.schemas import MALL_EVENTS, WAREHOUSE_COLUMNS, WIDE, WIDE_COLUMNS
-from clickwide.sinks.warehouse import read_warehouse, replace_warehouse_day, write_warehouse_batch
+from clickwide.sinks.warehouse import create_day_table, publish_day, read_warehouse, write_warehouse_batch
 from clickwide.sources.tables import read_table
 from tests.support import normalise
 
@@ -98,9 +98,6 @@ def test_warehouse_rows_and_partition_writes(spark):
     write_warehouse_batch(utc, root, "q-0")   # a replayed batch replaces its own files
     write_warehouse_batch(utc.where(F.col("user_id") == 1), root, "q-1")
     assert read_warehouse(spark, root, utc.schema).count() == 3
-    replace_warehouse_day(utc.where(F.col("user_id") == 1), root, "2024-01-01", "backfill")
-    table = read_warehouse(spark, root, utc.schema)
-    assert sorted((str(r.dt), r.user_id) for r in table.collect()) == [("2024-01-01", 1), ("None", 2)]
 
 
 def test_width_report_has_every_declared_column(spark, data_dir):
@@ -117,14 +114,30 @@ def test_enrichment_row_count_equals_events(spark, data_dir):
 
 def test_day_backfill_replaces_only_that_day_and_is_repeatable(spark, data_dir):
     from clickwide.plans.enrichment import enriched_events, warehouse_day_backfill
-    root = os.path.join(tempfile.mkdtemp(prefix="backfill-"), "warehouse")
-    rows = warehouse_rows(enriched_events(spark, data_dir))
-    write_warehouse_batch(rows, root, "load-0")
-    before = {str(r.dt): r.n for r in read_warehouse(spark, root, rows.schema).groupBy("dt")
-              .agg(F.count(F.lit(1)).alias("n")).collect()}
-    first = warehouse_day_backfill(spark, data_dir, "2024-03-06", warehouse_root=root).count()
-    second = warehouse_day_backfill(spark, data_dir, "2024-03-06", warehouse_root=root).count()
-    after = {str(r.dt): r.n for r in read_warehouse(spark, root, rows.schema).groupBy("dt")
-             .agg(F.count(F.lit(1)).alias("n")).collect()}
-    assert first == second == before["2024-03-06"]
-    assert after == before
+    root, table = tempfile.mkdtemp(prefix="backfill-"), "backfilled_warehouse"
+    rows = warehouse_rows(enriched_events(spark, data_dir)).checkpoint()
+    create_day_table(spark, table, root, rows.schema)
+    for day in ("2024-03-05", "2024-03-06", "2024-03-07"):
+        publish_day(rows, table, root, day)
+    published = rows.where("dt BETWEEN DATE'2024-03-05' AND DATE'2024-03-07'")
+    assert normalise(spark.table(table).select(*rows.columns).collect()) == normalise(published.collect())
+    first = warehouse_day_backfill(spark, data_dir, "2024-03-06", table, root).count()
+    second = warehouse_day_backfill(spark, data_dir, "2024-03-06", table, root).collect()
+    assert first == len(second) > 0
+    assert normalise(second) == normalise(rows.where("dt = DATE'2024-03-06'").collect())
+    assert normalise(spark.table(table).select(*rows.columns).collect()) == normalise(published.collect())
+
+
+def test_a_reader_is_not_disturbed_while_its_day_is_replaced(spark):
+    root, table = tempfile.mkdtemp(prefix="published-"), "published_days"
+    days = spark.range(6).select("id", F.when(F.col("id") < 4, "2024-01-01").otherwise("2024-01-02").cast("date").alias("dt"))
+    create_day_table(spark, table, root, days.schema)
+    publish_day(days, table, root, "2024-01-01")
+    publish_day(days, table, root, "2024-01-02")
+    reader = spark.table(table).repartition(2).toLocalIterator()
+    seen = [next(reader).id]
+    publish_day(days.withColumn("id", F.col("id") + 100), table, root, "2024-01-01")
+    assert sorted(seen + [r.id for r in reader]) == [0, 1, 2, 3, 4, 5]
+    assert sorted(r.id for r in spark.table(table).collect()) == [4, 5, 100, 101, 102, 103]
+    publish_day(days.limit(0), table, root, "2024-01-02")
+    assert sorted(r.id for r in spark.table(table).collect()) == [100, 101, 102, 103]
