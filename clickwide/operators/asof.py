@@ -80,3 +80,17 @@ def first_holder(facts: DataFrame, segments: DataFrame, instant_ms: str, max_wai
     found = F.when(F.col("_name").isNotNull(), F.struct(F.greatest("seg_from", t).alias("at"), "id"))
     held = facts.join(seg, reached, "left").groupBy(*facts.columns).agg(F.min(found).alias("_first"))
     return held.select(*facts.columns, F.col("_first.id").alias("user_id"), (F.col("_first.at") - t).alias("waited_ms"))
+
+
+def found_on_retry(facts: DataFrame, segments: DataFrame, instant_ms: str, retries: int, delay_ms: int) -> DataFrame:
+    """Each different fact whose ``username`` is held when it is looked up at ``instant_ms`` or at one
+    of ``retries`` later attempts, ``delay_ms`` apart: the first such ``attempt`` and the profile
+    found by it. A name that is held only between two attempts is not found.
+    """
+    seg = segments.select(F.col("username").alias("_name"), "seg_from", "seg_to", F.struct(*PROFILE_COLUMNS).alias("_profile"))
+    t = F.col(instant_ms)
+    attempt = F.ceil(F.greatest(F.col("seg_from") - t, F.lit(0)) / F.lit(delay_ms)).cast("int")
+    reached = ((F.col("username") == F.col("_name")) & (F.col("seg_from") <= t + F.lit(retries * delay_ms))
+               & (F.col("seg_to").isNull() | (F.col("seg_to") > t + attempt * F.lit(delay_ms))))
+    first = facts.join(seg, reached).groupBy(*facts.columns).agg(F.min(F.struct(attempt.alias("attempt"), "_profile")).alias("_f"))
+    return first.select(*facts.columns, "_f.attempt", "_f._profile.*")

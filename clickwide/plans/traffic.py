@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from clickwide.functions.geo import geo_rowkey, geohash
 from clickwide.functions.text import normalise_keyword, url_prefix, utf8_bytes
 from clickwide.functions.time import ts_to_epoch_ms, utc_date, utc_hour, zoned_date
-from clickwide.operators.asof import lookup_as_of, username_segments
+from clickwide.operators.asof import found_on_retry, lookup_as_of, username_segments
 from clickwide.operators.changelog import member_id, user_dimension
 from clickwide.operators.lookup import bounded_broadcast
 from clickwide.operators.ranking import first_per_key
@@ -410,13 +410,9 @@ def late_user_lookup_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     """At which delayed attempt (0 to 3, 5 s apart after arrival) each event finds its user."""
     segments = bounded_broadcast(username_segments(read_table(spark, data_dir, "member_changes")))
     ev = events(spark, data_dir).select("username", "eventTime", "ingest_ts")
-    keys = ev.where(F.col("username").isNotNull()).select("username", "ingest_ts").distinct()
-    tries = keys.select("username", "ingest_ts", F.explode(F.sequence(F.lit(0), F.lit(RETRIES))).alias("k"))
-    tries = tries.withColumn("_at", ts_to_epoch_ms("ingest_ts") + F.col("k") * F.lit(RETRY_DELAY_MS))
-    found = lookup_as_of(tries, segments, "username", F.col("_at"), prefix="p_").where(F.col("p_id").isNotNull())
-    first = found.groupBy("username", "ingest_ts").agg(F.min(F.struct("k", "p_id")).alias("_f"))
-    first = first.select(F.col("username").alias("_ku"), F.col("ingest_ts").alias("_kt"),
-                         F.col("_f.k").cast("int").alias("attempt"), F.col("_f.p_id").alias("user_id"))
+    keys = ev.select("username", "ingest_ts", ts_to_epoch_ms("ingest_ts").alias("received")).distinct()
+    first = found_on_retry(keys, segments, "received", RETRIES, RETRY_DELAY_MS).select(
+        F.col("username").alias("_ku"), F.col("ingest_ts").alias("_kt"), "attempt", F.col("id").alias("user_id"))
     out = ev.join(first, (ev["username"] == first["_ku"]) & (ev["ingest_ts"] == first["_kt"]), "left")
     return out.select("username", "eventTime", "ingest_ts", "attempt", "user_id")
 

@@ -6,7 +6,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from clickwide.operators.changelog import user_dimension
+from clickwide.plans.repairs import events_with_retried_users, repair_late_users
 from clickwide.schemas import KEYED_EVENTS, MEMBER_CHANGES
+from clickwide.sinks.warehouse import create_day_table, publish_days
 from clickwide.streaming.common import stream_files
 from clickwide.streaming.late_users import LateUserJoin
 from tests.support import normalise
@@ -105,3 +108,26 @@ def test_only_unknown_users_wait(spark):
         job.process(second, 1)
         assert set(map(tuple, job.released(150).collect())) == known | {(0, 2, "bo", 2, 50)}
     assert job.released(151).count() == 4
+
+
+def test_repair_changes_only_events_whose_user_came_late(spark):
+    root, table = tempfile.mkdtemp(prefix="repair-"), "repaired_warehouse"
+    second = 1000
+    # bo registers 16 s after an event, cy between two attempts for a moment only, ann before.
+    log = [(1, "c", 0, 1, "ann"), (2, "c", 16 * second, 2, "bo"), (3, "c", 6 * second, 3, "cy"), (4, "d", 7 * second, 3, "cy"),
+           (5, "u", 60 * second, 1, "ann"), (6, "c", 90 * second, 4, "ann"), (7, "c", 15 * second, 5, "dee")]
+    events = _events(spark, [(1, "ann", 1), (2, "bo", 0), (3, "cy", 0), (4, "guest", 0), (5, None, 0), (6, "dee", 0), (7, "bo", second)])
+    events = events.withColumn("eventTime", F.when(F.col("kafka_offset") != 2, F.col("kafka_offset") * 86_400_000))
+    rows = events_with_retried_users(events, _changes(spark, log))
+    create_day_table(spark, table, root, rows.schema)
+    publish_days(rows, table, root)
+
+    def users():
+        return {r.kafka_offset: r.user_id for r in spark.table(table).collect()}
+
+    assert users() == {1: 1, 2: None, 3: None, 4: None, 5: None, 6: 5, 7: 2}
+    now = user_dimension(_changes(spark, log))
+    assert [(r.kafka_offset, r.dt, r.user_id) for r in repair_late_users(spark, table, root, now).collect()] == [(2, None, 2)]
+    assert users() == {1: 1, 2: 2, 3: None, 4: None, 5: None, 6: 5, 7: 2}
+    assert repair_late_users(spark, table, root, now).count() == 0
+    assert spark.table(table).count() == 7
