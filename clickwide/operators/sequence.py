@@ -15,14 +15,15 @@ DEFAULT_BUCKET_WIDTH = 1_000_000
 
 
 def with_neighbour(df: DataFrame, key: str, order: str, cols: list[str], direction: str = "prev",
-                   name: str = "_nb", bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+                   name: str = "_nb", bucket_width: int = DEFAULT_BUCKET_WIDTH, ties: int = 0) -> DataFrame:
     """Add struct column ``name`` holding (``order``, ``cols``) of the previous or next row of
-    the same ``key``; NULL for the first (or last) row. ``order`` must be unique within a key."""
+    the same ``key``; NULL for the first (or last) row. ``order`` must be unique within a key,
+    or else together with the first ``ties`` of ``cols``, which then order equal rows."""
     if direction not in ("prev", "next"):
         raise ValueError("direction is 'prev' or 'next'")
     payload = F.struct(F.col(order).alias(order), *[F.col(c).alias(c) for c in cols])
     rows = df.withColumn("_b", F.floor(F.col(order) / F.lit(bucket_width)))
-    inner_w = Window.partitionBy(key, "_b").orderBy(order)
+    inner_w = Window.partitionBy(key, "_b").orderBy(order, *cols[:ties])
     shift = F.lag if direction == "prev" else F.lead
     rows = rows.withColumn("_inner", shift(payload).over(inner_w))
     edge = F.max(payload) if direction == "prev" else F.min(payload)

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from clickwide.functions.datum import EARTH_RADIUS_M, great_circle_m, wgs84_to_bd09
 from clickwide.functions.geo import geo_rowkey, valid_position
+from clickwide.functions.time import MS_PER_HOUR
 from clickwide.operators.hierarchy import flatten_leaves
 from clickwide.operators.lookup import bounded_broadcast
+from clickwide.operators.sequence import with_neighbour
 from clickwide.plans.geo import current_geo_dimension
 from clickwide.session import checkpoint_root
 from clickwide.sources.tables import read_table
@@ -75,3 +77,28 @@ def event_datum_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.join(areas, "geohash", "left").select(
         "kafka_partition", "kafka_offset", "lat", "lng", "bd09_lat", "bd09_lng", "sent_cell", F.col("geohash").alias("corrected_cell"),
         (~F.col("sent_cell").eqNullSafe(F.col("geohash"))).alias("moved"), "province", "city", "region")
+
+
+def impossible_trips(events: DataFrame, min_distance_m: float, max_speed: float) -> DataFrame:
+    """Events further from the event before them, of the same username, than ``max_speed`` (metres a
+    second) allows, and at least ``min_distance_m``; only events with a time and a position count.
+
+    An account's events are ordered hour by hour, so a busy one is spread over many tasks.
+    """
+    placed = events.where(F.col("username").isNotNull() & F.col("eventTime").isNotNull() & valid_position("lat", "lng")
+                          & ~((F.col("lat") == 0) & (F.col("lng") == 0)))
+    placed = placed.select("username", "eventTime", "kafka_partition", "kafka_offset", "lat", "lng")
+    pairs = with_neighbour(placed, "username", "eventTime", ["kafka_partition", "kafka_offset", "lat", "lng"], "prev", "p",
+                           MS_PER_HOUR, ties=2).where("p IS NOT NULL")
+    trips = pairs.select("kafka_partition", "kafka_offset", "username", F.col("p.kafka_partition").alias("prev_partition"),
+                         F.col("p.kafka_offset").alias("prev_offset"),
+                         great_circle_m(F.col("p.lat"), F.col("p.lng"), F.col("lat"), F.col("lng")).alias("distance_m"),
+                         (F.col("eventTime") - F.col("p.eventTime")).alias("elapsed_ms"))
+    return trips.where((F.col("distance_m") >= min_distance_m) & (F.col("distance_m") > F.col("elapsed_ms") / 1000 * max_speed))
+
+
+def impossible_travel_report(spark: SparkSession, data_dir: str, min_distance_m: float = 100_000.0,
+                             max_speed: float = 250.0) -> DataFrame:
+    """Successive events of one account that lie further apart than anyone can travel in the time
+    between them, a sign of stolen or shared accounts."""
+    return impossible_trips(read_table(spark, data_dir, "keyed_events"), min_distance_m, max_speed)
