@@ -12,6 +12,13 @@ def fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
+def labels_to_learn(labels: DataFrame, label: str, learn_from: Column) -> DataFrame:
+    """(doc_id, label) of every document with a label of 0 or 1 that may be learned from, once each."""
+    return (labels.select("doc_id", F.col(label).cast("int").alias("label"))
+            .where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1) & learn_from)
+            .dropDuplicates(["doc_id"]))
+
+
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, learn_from: Column, max_rows: int,
                    *others: str) -> DataFrame:
     """Whole texts of at most ``max_rows`` documents, as (text, label) and ``others`` of their columns.
@@ -19,10 +26,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, learn_from: C
     ``learn_from`` says by doc_id which rows may be learned from. When there are more, the
     sample is the same random one at every run. Its ids are few, so they are broadcast.
     """
-    chosen = (labels.select("doc_id", F.col(label).cast("int").alias("label"))
-              .where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1) & learn_from)
-              .dropDuplicates(["doc_id"])
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
+    chosen = labels_to_learn(labels, label, learn_from).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     return docs.select("doc_id", "text", *others).join(F.broadcast(chosen), "doc_id").select("text", "label", *others)
 
 
@@ -30,12 +34,13 @@ def logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def best_cut(raw: np.ndarray, y: np.ndarray, false_weight: float = 1.0) -> float:
+def best_cut(raw: np.ndarray, y: np.ndarray, false_weight: float = 1.0, rows: np.ndarray | None = None) -> float:
     """The raw score between two neighbours that misjudges fewest rows; a 1 taken for a 0
-    counts ``false_weight`` times."""
+    counts ``false_weight`` times. ``rows`` says how many rows each score stands for."""
     order = np.argsort(raw, kind="stable")
+    rows = np.ones(len(raw)) if rows is None else rows[order]
     raw, y = raw[order], y[order]
-    errors = np.concatenate([[0], np.cumsum(np.where(y == 1, false_weight, -1.0))])
+    errors = np.concatenate([[0], np.cumsum(np.where(y == 1, false_weight, -1.0) * rows)])
     good = np.append(np.diff(raw) > 0, True)
     good = np.concatenate([[True], good])
     at = np.flatnonzero(good & (errors <= errors[good].min() + 1e-9))
@@ -44,13 +49,15 @@ def best_cut(raw: np.ndarray, y: np.ndarray, false_weight: float = 1.0) -> float
     return float((low + (raw[k] if k < len(raw) else raw[-1] + 1.0)) / 2)
 
 
-def calibration(raw: np.ndarray, y: np.ndarray, cut: float, at: float) -> tuple[float, float]:
+def calibration(raw: np.ndarray, y: np.ndarray, cut: float, at: float,
+                rows: np.ndarray | None = None) -> tuple[float, float]:
     """Slope and shift that turn a raw score into logits, with ``cut`` at probability ``at``."""
     slope = 1.0
     base = np.log(at / (1 - at))
     x = raw - cut
     for _ in range(200):
         p = logistic(slope * x + base)
-        slope = max(0.05, slope + ((y - p) * x).mean() / max(1e-3, (p * (1 - p) * x * x).mean() + 1e-2))
+        slope = max(0.05, slope + np.average((y - p) * x, weights=rows)
+                    / max(1e-3, np.average(p * (1 - p) * x * x, weights=rows) + 1e-2))
         slope = min(slope, 50.0)
     return slope, base - slope * cut

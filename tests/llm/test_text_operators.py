@@ -277,6 +277,18 @@ def test_classifiers_tell_held_out_texts_apart(spark):
     assert quality.fit_quality(docs, labels.limit(0), learn) is None
 
 
+def test_toxicity_learns_from_every_labelled_document(spark):
+    """Each marking word stands in so few documents that one part of them lacks most of them."""
+    rng = random.Random(11)
+    marks = ["".join(rng.choice("bcdfgklmnprtvz") + rng.choice("aeiou") for _ in range(4)) for _ in range(30)]
+    texts = [prose(rng, 20) + (" " + marks[i // 2 % 30] if i % 2 else "") + " " + prose(rng, 20) for i in range(1600)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(1600)], "doc_id long, toxic int")
+    docs = frame(spark, texts)
+    model = toxicity.fit_toxicity(docs, labels, F.col("doc_id") < 1200, part_documents=300)
+    found = by_id(toxicity.score_toxicity(docs.where("doc_id >= 1200"), model))
+    assert sum((found[i].score >= 0.7) == (i % 2 == 1) for i in range(1200, 1600)) >= 395
+
+
 def test_quality_measures_equal_plain_counts(spark):
     rng = random.Random(7)
     texts = ODD_TEXTS + [prose(rng, 40, ["a", "b", "c#", "d"]) + "\n" + "x y z\n" * rng.randint(0, 3) for _ in range(60)]
