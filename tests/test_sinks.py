@@ -13,6 +13,15 @@ def stored(folder):
     return [os.path.getsize(path) for path in glob.glob(os.path.join(folder, "**", "part-*"), recursive=True)]
 
 
+def test_messages_are_stored_compressed(spark):
+    root = tempfile.mkdtemp(prefix="messages-")
+    messages = spark.range(5000).select(F.format_string('{"user_id": %d, "gps_province": null, "page_type": null}', "id").alias("value"))
+    warehouse.write_json_batch(messages, root, "test")
+    assert sum(stored(root)) * 4 < messages.agg(F.sum(F.length("value"))).first()[0]
+    assert warehouse.read_json_messages(spark, root).exceptAll(messages).isEmpty()
+    assert warehouse.read_json_messages(spark, root).count() == 5000
+
+
 def test_warehouse_rows_of_one_task_are_dealt_before_they_are_sorted(spark):
     root, size = tempfile.mkdtemp(prefix="warehouse-"), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     rows = spark.range(0, 40_000, 1, 1).select(F.sha2(F.col("id").cast("string"), 512).alias("text"), F.lit("2024-03-06").cast("date").alias("dt"))
