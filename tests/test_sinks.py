@@ -22,6 +22,14 @@ def test_messages_are_stored_compressed(spark):
     assert warehouse.read_json_messages(spark, root).count() == 5000
 
 
+def test_messages_of_one_task_are_read_back_from_several_files(spark, monkeypatch):
+    monkeypatch.setattr(warehouse, "MESSAGES_PER_FILE", 1000)
+    root = tempfile.mkdtemp(prefix="messages-")
+    warehouse.write_json_batch(spark.range(0, 4500, 1, 1).select(F.col("id").cast("string").alias("value")), root, "test")
+    assert len(stored(root)) == 5
+    assert sorted(int(row.value) for row in warehouse.read_json_messages(spark, root).collect()) == list(range(4500))
+
+
 def test_warehouse_rows_of_one_task_are_dealt_before_they_are_sorted(spark):
     root, size = tempfile.mkdtemp(prefix="warehouse-"), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     rows = spark.range(0, 40_000, 1, 1).select(F.sha2(F.col("id").cast("string"), 512).alias("text"), F.lit("2024-03-06").cast("date").alias("dt"))
