@@ -6,6 +6,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from clickwide.plans.enrichment import sink_reconciliation_daily
+from clickwide.session import checkpoint_root
 from clickwide.sinks import warehouse
 
 
@@ -30,6 +32,13 @@ def test_messages_of_one_task_are_read_back_from_several_files(spark, monkeypatc
     assert sorted(int(row.value) for row in warehouse.read_json_messages(spark, root).collect()) == list(range(4500))
 
 
+def test_reconciliation_stores_messages_compressed(spark, data_dir):
+    days = sink_reconciliation_daily(spark, data_dir).collect()
+    assert days and all(d.events == d.wide_rows == d.json_messages == d.warehouse_rows for d in days)
+    runs = os.path.join(checkpoint_root(spark).removeprefix("file:"), "runs", "sink_reconciliation_daily")
+    assert 0 < sum(stored(os.path.join(runs, "*", "messages"))) < 200 * sum(d.events for d in days)
+
+
 def test_warehouse_rows_of_one_task_are_dealt_before_they_are_sorted(spark):
     root, size = tempfile.mkdtemp(prefix="warehouse-"), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     rows = spark.range(0, 40_000, 1, 1).select(F.sha2(F.col("id").cast("string"), 512).alias("text"), F.lit("2024-03-06").cast("date").alias("dt"))
