@@ -28,9 +28,7 @@ from clickwide.llm.words import slices
 from clickwide.session import run_folder
 
 #: Bytes of text whose tokens are aligned at once, unless a single text is longer.
-CHUNK_BYTES = 4 << 20
-#: Links that a task counts before it hands the counts over.
-COUNTED_LINKS = 4 << 20
+CHUNK_BYTES = 2 << 20
 #: Documents whose links are looked up at once.
 ROWS = 1000
 _SEPARATORS = (",", "|", ";")
@@ -199,22 +197,7 @@ def _aligned(docs: DataFrame, first_path: str, second_path: str, digest: bool) -
 
 def link_counts(aligned: DataFrame) -> DataFrame:
     """(link, n): how often each two tokens are linked in all rows of ``aligned``."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in batches:
-            held.append(pc.list_flatten(batch["links"]))
-            size += len(held[-1])
-            if size >= COUNTED_LINKS:
-                yield from counted(held)
-                held, size = [], 0
-        yield from counted(held)
-
-    def counted(held: list[pa.Array]) -> list[pa.RecordBatch]:
-        table = pa.table({"link": pa.chunked_array(held, pa.int64())})
-        found = table.group_by("link", use_threads=False).aggregate([("link", "count")])
-        return found.select(["link", "link_count"]).rename_columns(["link", "n"]).to_batches()
-
-    return aligned.select("links").mapInArrow(run, "link long, n long").groupBy("link").agg(F.sum("n").alias("n"))
+    return aligned.select(F.explode("links").alias("link")).groupBy("link").agg(F.count(F.lit(1)).alias("n"))
 
 
 def align_tokenizers(docs: DataFrame, first_path: str, second_path: str, digest: bool = False) -> DataFrame:

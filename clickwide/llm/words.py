@@ -13,7 +13,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 4 << 20
+#: Bytes of text that a task works on at once. The arrays made of them take some 50 times as much.
+CHUNK_BYTES = 1 << 20
 _FACTOR = 0x9E3779B97F4A7C15
 
 
