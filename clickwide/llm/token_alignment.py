@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickwide.llm.vocabulary import read_vocabulary
-from clickwide.llm.words import slices
+from clickwide.llm.words import slices, text_bytes
 from clickwide.session import run_folder
 
 #: Bytes of text whose tokens are aligned at once, unless a single text is longer.
@@ -172,9 +172,13 @@ class TokenAligner:
         return pa.LargeStringArray.from_buffers(len(counts), pa.py_buffer(bounds), data)
 
 
-def _aligned(docs: DataFrame, first_path: str, second_path: str, digest: bool) -> DataFrame:
-    """One row per document with its links, and its groups as text or as a digest of it."""
-    shared = docs.sparkSession.sparkContext.broadcast((read_vocabulary(first_path), read_vocabulary(second_path)))
+def _aligned(docs: DataFrame, first: bytes, second: bytes, number: np.dtype, digest: bool) -> DataFrame:
+    """One row per document with its links, and its groups as text or as a digest of it.
+
+    The links of a row are the bytes of their numbers: Spark hands these on as they are, while
+    arrays would be taken apart in the memory of every task that reads them.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((first, second))
 
     def written(groups: memoryview) -> str:
         if not digest:
@@ -185,19 +189,28 @@ def _aligned(docs: DataFrame, first_path: str, second_path: str, digest: bool) -
         aligner = TokenAligner(ByteLevelTokenizer(shared.value[0]), PieceTokenizer(shared.value[1]))
         for batch in slices(batches, max_bytes=CHUNK_BYTES):
             counts, pairs, groups = aligner.align(batch["text"].to_pylist())
-            offsets = np.append(0, np.cumsum(counts[2])).astype(np.int32)
+            offsets = (np.append(0, np.cumsum(counts[2])) * number.itemsize).astype(np.int32)
+            links = pa.BinaryArray.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(offsets), pa.py_buffer(pairs.astype(number))])
             yield pa.record_batch(
-                [batch["doc_id"], *(pa.array(n.astype(np.int64)) for n in counts),
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(pairs)), pa.array([written(g) for g in groups], pa.string())],
+                [batch["doc_id"], *(pa.array(n.astype(np.int64)) for n in counts), links, pa.array([written(g) for g in groups], pa.string())],
                 names=["doc_id", "n_a", "n_b", "n_groups", "links", "groups"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_a long, n_b long, n_groups long, links array<long>, groups string")
+        run, "doc_id long, n_a long, n_b long, n_groups long, links binary, groups string")
+
 
+def _some_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(k, ROWS) for batch in batches for k in range(0, batch.num_rows, ROWS))
 
-def link_counts(aligned: DataFrame) -> DataFrame:
+
+def link_counts(aligned: DataFrame, number: np.dtype) -> DataFrame:
     """(link, n): how often each two tokens are linked in all rows of ``aligned``."""
-    return aligned.select(F.explode("links").alias("link")).groupBy("link").agg(F.count(F.lit(1)).alias("n"))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _some_rows(batches):
+            link, n = np.unique(text_bytes(batch["links"])[0].view(number), return_counts=True)
+            yield pa.record_batch([pa.array(link.astype(np.int64)), pa.array(n.astype(np.int64))], names=["link", "n"])
+
+    return aligned.select("links").mapInArrow(run, "link long, n long").groupBy("link").agg(F.sum("n").alias("n"))
 
 
 def align_tokenizers(docs: DataFrame, first_path: str, second_path: str, digest: bool = False) -> DataFrame:
@@ -217,22 +230,24 @@ def align_tokenizers(docs: DataFrame, first_path: str, second_path: str, digest:
     """
     spark = docs.sparkSession
     path = os.path.join(run_folder(spark, "token_alignment"), "aligned")
-    _aligned(docs, first_path, second_path, digest).write.parquet(path)
+    first, second = read_vocabulary(first_path), read_vocabulary(second_path)
+    width = len(PieceTokenizer(second).tokens)
+    number = np.dtype(np.uint32 if len(ByteLevelTokenizer(first).tokens) * width <= 1 << 32 else np.int64)
+    _aligned(docs, first, second, number, digest).write.parquet(path)
     aligned = spark.read.parquet(path)
-    counts = link_counts(aligned).toArrow()
+    counts = link_counts(aligned, number).toArrow()
     link, n = counts["link"].to_numpy(), counts["n"].to_numpy()
     order = np.argsort(link)
     link, n = link[order], n[order]
-    width = len(PieceTokenizer(read_vocabulary(second_path)).tokens)
     most = np.zeros(width, dtype=np.int64)
     np.maximum.at(most, link % width, n)
     shared = spark.sparkContext.broadcast((link, n, n == most[link % width]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         link, n, best = shared.value
-        for batch in (batch.slice(k, ROWS) for batch in batches for k in range(0, batch.num_rows, ROWS)):
+        for batch in _some_rows(batches):
             bounds = np.append(0, np.cumsum(batch["n_groups"].to_numpy()))
-            at = np.searchsorted(link, pc.list_flatten(batch["links"]).to_numpy())
+            at = np.searchsorted(link, text_bytes(batch["links"])[0].view(number).astype(np.int64))
             sums = [np.append(0, np.cumsum(values[at], dtype=np.int64)) for values in (best, n)]
             yield pa.record_batch(
                 [batch["doc_id"], batch["n_a"], batch["n_b"], batch["n_groups"], batch["n_groups"],

@@ -1,10 +1,12 @@
 """Linked tokens of two tokenizers against a plain comparison of where their tokens end."""
 
+import os
 import random
 from collections import Counter, defaultdict
 
 from clickwide.llm.token_alignment import ByteLevelTokenizer, PieceTokenizer, align_tokenizers
 from clickwide.llm.vocabulary import read_vocabulary, vocabulary_path
+from clickwide.session import checkpoint_root
 
 PATHS = vocabulary_path("byte_bpe_50k.json"), vocabulary_path("piece_bpe_32k.model")
 # Made-up strings that tokenizers treat in a special way.
@@ -53,3 +55,11 @@ def test_no_documents_and_repeated_ones(spark):
     assert align_tokenizers(docs.limit(0), *PATHS).count() == 0
     rows = sorted(map(tuple, align_tokenizers(docs, *PATHS).collect()))
     assert rows[0] == rows[1] and rows[0][6] == 2 * (2 + 2 + 1) and rows[2] == (2, 0, 0, 0, 0, 0, 0, "")
+
+
+def test_links_are_kept_as_four_bytes_each(spark):
+    docs = spark.createDataFrame([(i, f"numbered text {i}") for i in range(50)], "doc_id long, text string")
+    align_tokenizers(docs, *PATHS)
+    runs = os.path.join(checkpoint_root(spark), "runs", "token_alignment", "*", "aligned")
+    kept = spark.read.parquet(runs).where("n_groups > 0").selectExpr("octet_length(links) = 4 * n_groups AS small").distinct().collect()
+    assert [row.small for row in kept] == [True]
