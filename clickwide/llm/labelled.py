@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickwide.operators.lookup import BROADCAST_MAX_BYTES, estimated_row_bytes
+
 
 def fold(folds: int) -> Column:
     """The fold of a document, by the CRC-32 of its id as text."""
@@ -19,6 +21,16 @@ def labels_to_learn(labels: DataFrame, label: str, learn_from: Column) -> DataFr
             .dropDuplicates(["doc_id"]))
 
 
+def join_labels(docs: DataFrame, chosen: DataFrame, rows: int, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``docs`` with their labels, where ``chosen`` has ``rows`` of them.
+
+    Labels go to the texts while they are estimated at ``max_bytes`` or less, so that no text is
+    shuffled to find out whether it has one. More of them are joined by sort-merge.
+    """
+    few = rows * estimated_row_bytes(chosen.schema) <= max_bytes
+    return docs.join(F.broadcast(chosen) if few else chosen, "doc_id")
+
+
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, learn_from: Column, max_rows: int,
                    *others: str) -> DataFrame:
     """Whole texts of at most ``max_rows`` documents, as (text, label) and ``others`` of their columns.

@@ -18,7 +18,7 @@ from pyspark import StorageLevel, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickwide.llm.labelled import best_cut, calibration, labels_to_learn, logistic
+from clickwide.llm.labelled import best_cut, calibration, join_labels, labels_to_learn, logistic
 from clickwide.llm.words import NOT_ALNUM, slices, split_words
 
 BUCKETS = 1 << 15
@@ -214,8 +214,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, cut_sco
     """Learn from every labelled document. A quarter of them is kept back, to set the scores'
     scale and a threshold for each language. Without labels of both kinds there is no model."""
     chosen = labels_to_learn(labels, "toxic", learn_from)
-    parts = max(1, -(-chosen.count() // part_documents))
-    labelled = (docs.select("doc_id", "text", "lang").join(chosen, "doc_id")
+    rows = chosen.count()
+    parts = max(1, -(-rows // part_documents))
+    labelled = (join_labels(docs.select("doc_id", "text", "lang"), chosen, rows)
                 .select("text", "lang", "label", (F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0).alias("held"))
                 .repartition(parts).persist(StorageLevel.DISK_ONLY))
     try:

@@ -12,6 +12,7 @@ from clickwide.llm import (byte_pairs, contamination, jaccard_join, licenses, li
                            token_counts, toxicity, urls)
 from clickwide.llm.alignment import align
 from clickwide.llm.components import connected_components
+from clickwide.llm.labelled import join_labels
 from clickwide.llm.vocabulary import read_vocabulary, vocabulary_path
 
 ODD_TEXTS = [None, "", " \n\t ", "one", "Ünï cödé 日本 😀", "same words " * 3, "same words " * 3, "x" * 5000, "a b\n" * 400]
@@ -289,6 +290,21 @@ def test_toxicity_learns_from_every_labelled_document(spark):
     assert sum((found[i].score >= 0.7) == (i % 2 == 1) for i in range(1200, 1600)) >= 395
 
 
+def test_texts_are_not_shuffled_to_find_their_labels(spark):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    docs = frame(spark, ["some text"] * 50).select("doc_id", "text")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(0, 60, 3)], "doc_id long, label int")
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, -1)
+    try:
+        found = [join_labels(docs, labels, 20, max_bytes) for max_bytes in (10_000, 100)]
+        assert ["SortMergeJoin" in df._jdf.queryExecution().executedPlan().toString() for df in found] == [False, True]
+        for df in found:
+            assert sorted(map(tuple, df.collect())) == [(i, "some text", i % 2) for i in range(0, 50, 3)]
+    finally:
+        spark.conf.set(threshold, before)
+
+
 def test_quality_measures_equal_plain_counts(spark):
     rng = random.Random(7)
     texts = ODD_TEXTS + [prose(rng, 40, ["a", "b", "c#", "d"]) + "\n" + "x y z\n" * rng.randint(0, 3) for _ in range(60)]
