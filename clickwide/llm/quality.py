@@ -74,17 +74,24 @@ def log_count_ratios(texts: list[np.ndarray], y: np.ndarray, smoothing: float =
 
 
 def fit_support_vectors(texts: list[np.ndarray], y: np.ndarray, cost: float = 1.0, passes: int = 12) -> QualityModel:
-    """Dual coordinate descent on the L2-regularised hinge loss; both classes weigh the same."""
+    """Dual coordinate descent on the L2-regularised hinge loss; both classes weigh the same.
+
+    The features of a text take twice the memory of its n-grams, so they are worked out when
+    it is its turn and never kept for all texts.
+    """
     ratios = log_count_ratios(texts, y)
-    rows = [(own, ratios[own] / np.sqrt(max(1, len(own)))) for own in texts]
+
+    def features(own: np.ndarray) -> np.ndarray:
+        return ratios[own] / np.sqrt(max(1, len(own)))
+
     signs = np.where(y == 1, 1.0, -1.0)
     caps = cost * len(y) / 2 / np.maximum(1, np.bincount(y, minlength=2))[y]
-    norms = np.array([values @ values + 1 for _, values in rows])
+    norms = np.array([values @ values + 1 for values in map(features, texts)])
     weights, bias, alpha = np.zeros(BUCKETS), 0.0, np.zeros(len(y))
     rng = np.random.default_rng(0)
     for _ in range(passes):
         for i in rng.permutation(len(y)):
-            own, values = rows[i]
+            own, values = texts[i], features(texts[i])
             slack = 1 - signs[i] * (weights[own] @ values + bias)
             step = min(caps[i], max(0.0, alpha[i] + slack / norms[i])) - alpha[i]
             if step:
@@ -108,12 +115,14 @@ def fit_quality(docs: DataFrame, labels: DataFrame, learn_from: Column, cut_scor
 
     sample = (labelled_texts(docs, labels, "quality", learn_from, max_labelled)
               .mapInArrow(run, "ngrams binary, label int").toArrow())
-    texts = [np.frombuffer(x, dtype=np.int32) for x in sample["ngrams"].to_pylist()]
     y = np.array(sample["label"].to_pylist(), dtype=np.int64)
-    order = np.array(sorted(range(len(texts)), key=lambda i: (texts[i].sum(), len(texts[i]), y[i])), dtype=np.int64)
-    texts, y = [texts[i] for i in order], y[order]
     if len(set(y.tolist())) < 2:
         return None
+    data, offsets = text_bytes(sample["ngrams"])
+    del sample
+    texts = np.split(data.view(np.int32), offsets[1:-1] // 4)  # views: the n-grams are in memory once
+    order = np.array(sorted(range(len(texts)), key=lambda i: (texts[i].sum(), len(texts[i]), y[i])), dtype=np.int64)
+    texts, y = [texts[i] for i in order], y[order]
     held = np.arange(len(y)) % 4 == 0
     if len(set(y[held].tolist())) < 2 or len(set(y[~held].tolist())) < 2:
         held = np.ones(len(y), dtype=bool)

@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -278,6 +279,17 @@ def test_classifiers_tell_held_out_texts_apart(spark):
     assert quality.fit_quality(docs, labels.limit(0), learn) is None
 
 
+def test_quality_is_fitted_without_copies_of_all_ngrams():
+    rng = np.random.default_rng(12)
+    texts = [np.unique(rng.integers(32 + i % 2 * 1000, quality.BUCKETS, 25_000, dtype=np.int32)) for i in range(400)]
+    tracemalloc.start()
+    try:
+        quality.fit_support_vectors(texts, np.arange(400) % 2, passes=1)
+        assert tracemalloc.get_traced_memory()[1] < sum(own.nbytes for own in texts)
+    finally:
+        tracemalloc.stop()
+
+
 def test_toxicity_learns_from_every_labelled_document(spark):
     """Each marking word stands in so few documents that one part of them lacks most of them."""
     rng = random.Random(11)
